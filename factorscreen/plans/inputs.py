@@ -35,6 +35,7 @@ class MarketData:
         annual_lookback: int = 8,
         dividend_window_days: int = 365,
         report_date: dt.date | None = None,
+        fetched_by: dt.date | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -45,6 +46,8 @@ class MarketData:
         if report_date is not None:
             self.first_period = min(self.first_period, report_date)
         self.first_dividend_day = start - dt.timedelta(days=dividend_window_days)
+        # Quotes fetched after this day are ignored (a run sees only its past).
+        self.fetched_by = fetched_by
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
@@ -63,6 +66,8 @@ class MarketData:
     @cached_property
     def _quotes(self) -> tuple[DataFrame, DataFrame]:
         raw = self.raw("quote_snapshots").where(F.col("as_of").between(F.lit(self.start), F.lit(self.end)))
+        if self.fetched_by is not None:
+            raw = raw.where(F.to_date("fetched_at") <= F.lit(self.fetched_by))
         return daily_quotes(raw, self.calendar)
 
     @property
@@ -112,8 +117,9 @@ def market(
     start: dt.date = HISTORY_START,
     end: dt.date = HISTORY_END,
     config: ScreenConfig | None = None,
+    fetched_by: dt.date | None = None,
 ) -> MarketData:
     cfg = config or ScreenConfig()
     return MarketData(
-        spark, data_dir, start, end, cfg.annual_lookback, cfg.dividend_window_days, cfg.report_date
+        spark, data_dir, start, end, cfg.annual_lookback, cfg.dividend_window_days, cfg.report_date, fetched_by
     )

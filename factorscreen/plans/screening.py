@@ -20,6 +20,7 @@ from factorscreen.config import (
 from factorscreen.operators import fundamentals as fund
 from factorscreen.operators import screens
 from factorscreen.operators.factors import (
+    FACTOR_COLUMNS,
     three_year_factors,
     ttm_dividend_yield,
 )
@@ -134,7 +135,7 @@ def cash_flow_growth(spark: SparkSession, data_dir: str, start=HISTORY_START, en
     return _three_year(spark, data_dir, start, end).select("as_of", "code", "cash_flow_growth")
 
 
-def ttm_dividend_yield(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
+def ttm_dividend_yield_job(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
     """Trailing twelve-month cash dividend yield per daily quote."""
     m = market(spark, data_dir, start, end)
     return ttm_dividend_yield(m.quotes, m.dividends, m.dates())
@@ -167,7 +168,7 @@ def factor_table(
     store = store or TableStore.for_source(spark, data_dir)
     dates = m.dates()
     store.save(m.factors(config, dates), "factor_table", scope_values=dates)
-    return store.read("factor_table", "as_of date")
+    return store.read("factor_table", "as_of date").select(*FACTOR_COLUMNS)
 
 
 def factors_of(spark, data_dir, start, end, config) -> DataFrame:

@@ -83,13 +83,12 @@ class TableStore:
         run is invisible until ``commit``."""
         run_id = run_id or new_run_id()
         cols = [*scope, *[c for c in partition_by if c not in scope], "run_id"]
-        (
-            df.withColumn("run_id", F.lit(run_id))
-            .write.mode("append")
-            .partitionBy(*cols)
-            .format(fmt)
-            .save(self.path(table))
-        )
+        writer = df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(*cols).format(fmt)
+        if fmt == "json":
+            writer = writer.option("ignoreNullFields", "false").option("encoding", "UTF-8")
+        if fmt == "csv":
+            writer = writer.option("header", "true").option("encoding", "UTF-8")
+        writer.save(self.path(table))
         return run_id
 
     def commit(self, table: str, run_id: str, scope_values: DataFrame | None = None) -> None:
@@ -132,7 +131,10 @@ class TableStore:
         latest = commits.groupBy(*scope).agg(
             F.max(F.struct("committed_at", "run_id"))["run_id"].alias("run_id")
         )
-        data = self.spark.read.format(fmt).load(self.path(table))
+        reader = self.spark.read.format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", "true")
+        data = reader.load(self.path(table))
         return data.join(F.broadcast(latest), [*scope, "run_id"], "left_semi").drop("run_id")
 
     def exists(self, table: str) -> bool:
