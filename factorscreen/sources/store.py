@@ -18,11 +18,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STORE_CONF = "spark.factorscreen.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -91,13 +94,17 @@ class TableStore:
         writer.save(self.path(table))
         return run_id
 
-    def commit(self, table: str, run_id: str, scope_values: DataFrame | None = None) -> None:
+    def commit(
+        self, table: str, run_id: str, scope_values: DataFrame | None = None, schema: str | None = None
+    ) -> None:
         """Make ``run_id`` the current run of ``table`` for every scope value
-        in ``scope_values`` (the whole table when ``None``)."""
+        in ``scope_values`` (the whole table when ``None``).  ``schema`` (JSON)
+        lets readers see an empty run as an empty table."""
         base = scope_values.distinct() if scope_values is not None else self.spark.range(1).select()
         (
             base.withColumn("run_id", F.lit(run_id))
             .withColumn("committed_at", F.lit(new_run_id()))
+            .withColumn("table_schema", F.lit(schema))
             .coalesce(1)
             .write.mode("append")
             .json(self._commit_path(table))
@@ -114,11 +121,13 @@ class TableStore:
         """Write and commit in one step."""
         scope = tuple(scope_values.columns) if scope_values is not None else ()
         run_id = self.write(df, table, scope, partition_by, fmt=fmt)
-        self.commit(table, run_id, scope_values)
+        cols = [*scope, *[c for c in partition_by if c not in scope]]
+        stored = df.select(*[c for c in df.columns if c not in cols], *cols).withColumn("run_id", F.lit(run_id))
+        self.commit(table, run_id, scope_values, stored.schema.json())
         return run_id
 
     def committed_runs(self, table: str, scope_schema: str = "") -> DataFrame:
-        schema = ", ".join(s for s in (scope_schema, "run_id string, committed_at string") if s)
+        schema = ", ".join(s for s in (scope_schema, "run_id string, committed_at string, table_schema string") if s)
         return self.spark.read.schema(schema).json(self._commit_path(table))
 
     def read(self, table: str, scope_schema: str = "", fmt: str = "parquet") -> DataFrame:
@@ -131,10 +140,18 @@ class TableStore:
         latest = commits.groupBy(*scope).agg(
             F.max(F.struct("committed_at", "run_id"))["run_id"].alias("run_id")
         )
+        newest = commits.orderBy(F.desc("committed_at")).select("table_schema").first()
         reader = self.spark.read.format(fmt)
+        if newest is not None and newest[0]:
+            reader = reader.schema(StructType.fromJson(json.loads(newest[0])))
         if fmt == "csv":
             reader = reader.option("header", "true")
-        data = reader.load(self.path(table))
+        try:
+            data = reader.load(self.path(table))
+        except AnalysisException:
+            if newest is None or not newest[0]:
+                raise
+            data = self.spark.createDataFrame([], StructType.fromJson(json.loads(newest[0])))
         return data.join(F.broadcast(latest), [*scope, "run_id"], "left_semi").drop("run_id")
 
     def exists(self, table: str) -> bool:
