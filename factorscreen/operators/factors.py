@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorscreen.config import ScreenConfig
-from factorscreen.operators.fundamentals import annual_history, financials_as_of, financials_fixed_period
+from factorscreen.operators.fundamentals import (
+    annual_states,
+    attach_states,
+    financial_states,
+    financials_fixed_period,
+    quarter_anchor,
+    year_anchor,
+)
 from factorscreen.operators.sizing import bounded_broadcast
 from factorscreen.sources.quotes import valuation_metrics
 from factorscreen.sources.securities import master_codes
@@ -49,7 +56,7 @@ def _change(new: Column, base: Column) -> Column:
     return F.when(base != 0, (new - base) / F.abs(base) * 100)
 
 
-def three_year_factors(history: DataFrame, years: int = 3) -> DataFrame:
+def three_year_factors(history: DataFrame, years: int = 3, keys: tuple[str, ...] = ("as_of", "code")) -> DataFrame:
     """Per ``(as_of, code)`` with a start year ``Y - years``: CAGR endpoints,
     CAGRs, mean net margin, mean ROE, growth streaks and cash-flow growth.
 
@@ -61,7 +68,7 @@ def three_year_factors(history: DataFrame, years: int = 3) -> DataFrame:
         w & (F.col("revenue") > 0) & F.col("net_profit").isNotNull(),
         F.col("net_profit") / F.col("revenue") * 100,
     )
-    agg = history.groupBy("as_of", "code").agg(
+    agg = history.groupBy(*keys).agg(
         _at(0, "year").alias("end_year"),
         F.max(F.when(F.col("offset") == years, F.lit(True))).alias("has_start"),
         _at(0, "revenue").alias("revenue_end"),
@@ -85,8 +92,7 @@ def three_year_factors(history: DataFrame, years: int = 3) -> DataFrame:
     revenue_streak = F.col("n_revenue_up") == years
     profit_streak = F.col("n_profit_up") == years
     return agg.where(F.col("has_start")).select(
-        "as_of",
-        "code",
+        *keys,
         F.make_date("end_year", F.lit(12), F.lit(31)).alias("cagr_end"),
         F.make_date(F.col("end_year") - years, F.lit(12), F.lit(31)).alias("cagr_start"),
         "revenue_end",
@@ -205,25 +211,30 @@ def factor_table(
 ) -> DataFrame:
     """One row per quote-table row, left joined on ``(as_of, code)`` to the
     latest disclosed financials, the three-year factors and the trailing
-    dividend yield.  Every join shares the ``(as_of, code)`` key, so each
-    input is shuffled once and the joins run on co-partitioned data.
+    dividend yield.  Financials and three-year factors are computed once per
+    point-in-time state and matched to the run dates by an equi-join on
+    ``(code, anchor period)``.
 
     With ``config.report_date`` set, financials come from that pinned period;
     the three-year factors always use the latest annual reports.
     """
     base = quote_table(master, quotes, dates)
+    fin_cols = ("period_end", "revenue", "net_profit", "industry", "debt_ratio")
     if config.report_date is None:
-        fin = financials_as_of(income, balance, dates, config.quarter_lookback)
+        states = financial_states(income, balance, dates, config.quarter_lookback)
+        with_fin = attach_states(base, states.select("code", "anchor", "t", "t_next", *fin_cols), quarter_anchor, fin_cols)
     else:
-        fin = financials_fixed_period(income, balance, dates, config.report_date)
-    fin = fin.select("as_of", "code", "period_end", "revenue", "net_profit", "industry", "debt_ratio")
-    history = annual_history(income, dates, config.annual_lookback)
-    three = three_year_factors(history, config.cagr_years).select("as_of", "code", *THREE_YEAR_COLUMNS)
+        fin = financials_fixed_period(income, balance, dates, config.report_date).select("as_of", "code", *fin_cols)
+        with_fin = base.join(fin, ["as_of", "code"], "left")
+    history = annual_states(income, dates, config.annual_lookback)
+    three = three_year_factors(history, config.cagr_years, STATE_KEYS).select(*STATE_KEYS, *THREE_YEAR_COLUMNS)
     cash = ttm_dividend_sums(dividends, dates, config.dividend_window_days)
     return (
-        base.join(fin, ["as_of", "code"], "left")
-        .join(three, ["as_of", "code"], "left")
+        attach_states(with_fin, three, year_anchor, THREE_YEAR_COLUMNS)
         .join(cash, ["as_of", "code"], "left")
         .withColumn("ttm_yield", yield_from_cash(F.col("ttm_cash_per_10"), F.col("price")))
         .select(*FACTOR_COLUMNS)
     )
+
+
+STATE_KEYS = ("code", "anchor", "t", "t_next")

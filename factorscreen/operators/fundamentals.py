@@ -1,22 +1,22 @@
 """Point-in-time selection of financial statements.
 
 Financial rows have two time axes: the period they describe and the day they
-were announced.  A row is visible on a run date only once announced.  Run
-dates are expanded to their candidate periods (4 quarter ends, 8 year ends),
-which turns the as-of join into an equi-join on ``period_end`` against a
-run-date table whose size is bounded by the calendar, never by the data.
-Top-1 choices are ``max`` aggregates over structs, so they are combined
-map-side before the shuffle on ``(as_of, code)``.
+were announced.  A row is visible on a run date only once announced.  Per-date
+outputs (disclosed reports, statement pairs) expand run dates to their
+candidate periods (4 quarter ends, 8 year ends), which turns the as-of join
+into an equi-join on ``period_end`` against a run-date table bounded by the
+calendar.  Top-1 choices are evaluated per point-in-time state (see below)
+as ``max`` aggregates over structs, combined map-side before their shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorscreen.functions import annual_period_end, quarter_period_end
+from factorscreen.functions import annual_period_end, latest_quarter_end, quarter_period_end
 from factorscreen.operators.sizing import bounded_broadcast
 from factorscreen.sources.reports import balance_versions
 
@@ -100,26 +100,113 @@ def statement_pairs(income: DataFrame, balance: DataFrame, dates: DataFrame, loo
 
 _LATEST_ORDER = ("period_end", "income_announced", "balance_announced", "revenue", "net_profit")
 _LATEST_PAYLOAD = ("revenue_yoy", "profit_yoy", "roe", "ocf_per_share", "industry", "debt_ratio")
+FINANCIAL_COLUMNS = (
+    "period_end",
+    "revenue",
+    "revenue_yoy",
+    "net_profit",
+    "profit_yoy",
+    "roe",
+    "ocf_per_share",
+    "industry",
+    "income_announced",
+    "debt_ratio",
+    "balance_announced",
+)
 
 
-def _newest_pair(visible_pairs: DataFrame, mode: str) -> DataFrame:
+def _newest_pair(visible_pairs: DataFrame, keys: tuple[str, ...], mode: str) -> DataFrame:
     best = F.max(F.struct(*_LATEST_ORDER, *_LATEST_PAYLOAD)).alias("best")
-    return visible_pairs.groupBy("as_of", "code").agg(best).select(
-        "as_of",
-        "code",
-        "best.period_end",
-        "best.revenue",
-        "best.revenue_yoy",
-        "best.net_profit",
-        "best.profit_yoy",
-        "best.roe",
-        "best.ocf_per_share",
-        "best.industry",
-        "best.income_announced",
-        "best.debt_ratio",
-        "best.balance_announced",
-        F.lit(mode).alias("mode"),
+    return visible_pairs.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"best.{c}").alias(c) for c in FINANCIAL_COLUMNS], F.lit(mode).alias("mode")
+    )
+
+
+# Point-in-time states.
+#
+# What a stock shows on a run date depends only on its anchor period (the
+# newest quarter end, or year end, on or before the date) and on which
+# report versions are announced by then.  Inside one anchor period that
+# changes only on announcement days, so the choice is made once per state
+# ``(code, anchor, t)``, valid for run dates in ``[t, t_next)``, and run
+# dates are matched to states by an equi-join on ``(code, anchor)``.  A
+# state is evaluated on a few rows instead of on every run date.
+
+
+def quarter_anchor(d: Column) -> Column:
+    return latest_quarter_end(d)
+
+
+def year_anchor(d: Column) -> Column:
+    """Year of the newest year end on or before ``d``."""
+    return F.year(F.date_add(d, 1)) - 1
+
+
+def _anchors_of(dates: DataFrame, anchor_of) -> DataFrame:
+    return bounded_broadcast(dates.select(anchor_of(F.col("as_of")).alias("anchor")).distinct())
+
+
+def _state_points(relevant: DataFrame, visible_col: str, window_start: Column, window_end: Column) -> DataFrame:
+    """``(code, anchor, t, t_next)``: the days inside each anchor window on
+    which the visible versions change; versions announced before the window
+    are all visible from its first day."""
+    points = (
+        relevant.where(F.col(visible_col) < window_end)
+        .select("code", "anchor", F.greatest(window_start, F.col(visible_col)).alias("t"))
+        .distinct()
+    )
+    nxt = F.lead("t").over(Window.partitionBy("code", "anchor").orderBy("t"))
+    return points.withColumn("t_next", nxt)
+
+
+def financial_states(income: DataFrame, balance: DataFrame, dates: DataFrame, lookback: int = 4) -> DataFrame:
+    """Newest disclosed statement pair per state ``(code, anchor, t)``; the
+    anchor is a quarter end and a pair of period ``p`` competes while ``p`` is
+    one of the anchor's last ``lookback`` quarter ends."""
+    relevant = (
+        version_pairs(income, balance)
+        .withColumn(
+            "anchor",
+            F.explode(
+                F.transform(
+                    F.sequence(F.lit(0), F.lit(lookback - 1)),
+                    lambda k: F.last_day(F.add_months(F.col("period_end"), k * 3)),
+                )
+            ),
+        )
+        .join(_anchors_of(dates, quarter_anchor), "anchor", "left_semi")
+    )
+    points = _state_points(
+        relevant, "visible_from", F.col("anchor"), F.last_day(F.add_months(F.col("anchor"), 3))
+    )
+    visible = points.join(relevant, ["code", "anchor"]).where(F.col("visible_from") <= F.col("t"))
+    return _newest_pair(visible, ("code", "anchor", "t", "t_next"), MODE_LATEST)
+
+
+def at_run_dates(states: DataFrame, dates: DataFrame, anchor_of) -> DataFrame:
+    """Each state on every run date it covers (``t <= as_of < t_next``)."""
+    days = bounded_broadcast(dates.select("as_of", anchor_of(F.col("as_of")).alias("anchor")))
+    covered = (F.col("as_of") >= F.col("t")) & (F.col("t_next").isNull() | (F.col("as_of") < F.col("t_next")))
+    return states.join(days, "anchor").where(covered)
+
+
+def attach_states(grid: DataFrame, states: DataFrame, anchor_of, columns: tuple[str, ...]) -> DataFrame:
+    """Left join of ``(as_of, code, ...)`` rows to the state covering them."""
+    g = grid.withColumn("_anchor", anchor_of(F.col("as_of")))
+    st = states.select(
+        F.col("code").alias("_s_code"),
+        F.col("anchor").alias("_s_anchor"),
+        F.col("t").alias("_s_t"),
+        F.col("t_next").alias("_s_t_next"),
+        *columns,
+    )
+    cond = (
+        (g["code"] == st["_s_code"])
+        & (g["_anchor"] == st["_s_anchor"])
+        & (g["as_of"] >= st["_s_t"])
+        & (st["_s_t_next"].isNull() | (g["as_of"] < st["_s_t_next"]))
     )
+    return g.join(st, cond, "left").drop("_anchor", "_s_code", "_s_anchor", "_s_t", "_s_t_next")
 
 
 def financials_as_of(income: DataFrame, balance: DataFrame, dates: DataFrame, lookback: int = 4) -> DataFrame:
@@ -129,13 +216,8 @@ def financials_as_of(income: DataFrame, balance: DataFrame, dates: DataFrame, lo
     balance announcement, then larger revenue and net profit (missing
     lowest).  A report announced after the run date never changes the row.
     """
-    periods = bounded_broadcast(quarter_periods(dates, lookback).select("as_of", "period_end"))
-    visible = (
-        version_pairs(income, balance)
-        .join(periods, "period_end")
-        .where(F.col("visible_from") <= F.col("as_of"))
-    )
-    return _newest_pair(visible, MODE_LATEST)
+    states = financial_states(income, balance, dates, lookback)
+    return at_run_dates(states, dates, quarter_anchor).select("as_of", "code", *FINANCIAL_COLUMNS, "mode")
 
 
 def financials_fixed_period(
@@ -149,47 +231,61 @@ def financials_fixed_period(
         version_pairs(pinned_income, pinned_balance)
         .join(bounded_broadcast(dates.select("as_of")), F.col("visible_from") <= F.col("as_of"))
     )
-    return _newest_pair(visible, MODE_FIXED)
+    return _newest_pair(visible, ("as_of", "code"), MODE_FIXED)
 
 
 def _is_year_end(c):
     return (F.month(c) == 12) & (F.dayofmonth(c) == 31)
 
 
-def annual_history(income: DataFrame, dates: DataFrame, lookback: int = 8) -> DataFrame:
-    """Disclosed annual reports among the last ``lookback`` year ends, one per
-    ``(as_of, code, year)`` (latest announcement, then larger revenue and net
-    profit), with ``offset = Y - year`` where ``Y`` is the stock's own latest
-    year on that date."""
-    periods = bounded_broadcast(annual_periods(dates, lookback).select("as_of", "period_end"))
+_ANNUAL_PAYLOAD = ("revenue", "net_profit", "revenue_yoy", "profit_yoy", "roe", "ocf_per_share")
+
+
+def annual_versions(income: DataFrame) -> DataFrame:
+    """Announced annual reports, one per ``(code, year, income_announced)``
+    (same-day versions keep the larger revenue, then net profit)."""
     annual = income.where(_is_year_end(F.col("period_end")) & F.col("income_announced").isNotNull())
-    chosen = F.max(
-        F.struct(
-            "income_announced",
-            "revenue",
-            "net_profit",
-            "revenue_yoy",
-            "profit_yoy",
-            "roe",
-            "ocf_per_share",
-        )
-    ).alias("v")
+    return (
+        annual.groupBy("code", F.year("period_end").alias("year"), "income_announced")
+        .agg(F.max(F.struct(*_ANNUAL_PAYLOAD)).alias("v"))
+        .select("code", "year", "income_announced", *[F.col(f"v.{c}").alias(c) for c in _ANNUAL_PAYLOAD])
+    )
+
+
+def annual_states(income: DataFrame, dates: DataFrame, lookback: int = 8) -> DataFrame:
+    """Visible annual history per state ``(code, anchor, t)``: one row per
+    year among the anchor year's last ``lookback`` (latest announcement
+    wins), with ``offset`` from the stock's newest visible year."""
+    relevant = (
+        annual_versions(income)
+        .withColumn("anchor", F.explode(F.sequence(F.col("year"), F.col("year") + (lookback - 1))))
+        .join(_anchors_of(dates, year_anchor), "anchor", "left_semi")
+    )
+    start = F.make_date(F.col("anchor"), F.lit(12), F.lit(31))
+    end = F.make_date(F.col("anchor") + 1, F.lit(12), F.lit(31))
+    points = _state_points(relevant, "income_announced", start, end)
+    keys = ("code", "anchor", "t", "t_next")
+    chosen = F.max(F.struct("income_announced", *_ANNUAL_PAYLOAD)).alias("v")
     per_year = (
-        annual.join(periods, "period_end")
-        .where(F.col("income_announced") <= F.col("as_of"))
-        .groupBy("as_of", "code", F.year("period_end").alias("year"))
+        points.join(relevant, ["code", "anchor"])
+        .where(F.col("income_announced") <= F.col("t"))
+        .groupBy(*keys, "year")
         .agg(chosen)
     )
-    latest = F.max("year").over(Window.partitionBy("as_of", "code"))
+    latest = F.max("year").over(Window.partitionBy(*keys))
     return per_year.select(
-        "as_of",
-        "code",
+        *keys,
         "year",
         (latest - F.col("year")).alias("offset"),
-        "v.revenue",
-        "v.net_profit",
-        "v.revenue_yoy",
-        "v.profit_yoy",
-        "v.roe",
-        "v.ocf_per_share",
+        *[F.col(f"v.{c}").alias(c) for c in _ANNUAL_PAYLOAD],
+    )
+
+
+def annual_history(income: DataFrame, dates: DataFrame, lookback: int = 8) -> DataFrame:
+    """Disclosed annual reports among the last ``lookback`` year ends, one per
+    ``(as_of, code, year)`` (latest announcement, then larger revenue and net
+    profit), with ``offset = Y - year`` where ``Y`` is the stock's own latest
+    year on that date."""
+    return at_run_dates(annual_states(income, dates, lookback), dates, year_anchor).select(
+        "as_of", "code", "year", "offset", *_ANNUAL_PAYLOAD
     )

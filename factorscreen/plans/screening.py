@@ -91,7 +91,10 @@ def annual_history(spark: SparkSession, data_dir: str, start=HISTORY_START, end=
 
 def _three_year(spark, data_dir, start, end) -> DataFrame:
     m = market(spark, data_dir, start, end)
-    return three_year_factors(fund.annual_history(m.income, m.dates()))
+    dates = m.dates()
+    keys = ("code", "anchor", "t", "t_next")
+    states = three_year_factors(fund.annual_states(m.income, dates), keys=keys)
+    return fund.at_run_dates(states, dates, fund.year_anchor)
 
 
 def cagr_endpoints(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
@@ -244,7 +247,7 @@ def screen_results(
     dates = m.dates()
     store = store or TableStore.for_source(spark, data_dir)
     results = screens.screen_results(m.factors(config, dates), config)
-    store.save(results, "screen_results", scope_values=dates, partition_by=("strategy",))
+    store.save(results, "screen_results", scope_values=dates, partition_by=("strategy", "as_of"))
     return store.read("screen_results", "as_of date").select(*screens.RESULT_COLUMNS)
 
 

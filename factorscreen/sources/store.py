@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 STORE_CONF = "spark.factorscreen.store.dir"
+# Folder layout version: data under run_id=<run>/<partition folders>.
+STORE_LAYOUT = "v2"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -65,7 +67,7 @@ class TableStore:
         """The store of the jobs reading ``data_dir``: a folder of the shared
         directory named after the source, so sources never mix."""
         tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-        return cls(spark, f"{shared_dir(spark)}/factorscreen/{tag}")
+        return cls(spark, f"{shared_dir(spark)}/factorscreen/{STORE_LAYOUT}/{tag}")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -85,7 +87,15 @@ class TableStore:
         """Append ``df`` as a new run of ``table``; returns the run id.  The
         run is invisible until ``commit``."""
         run_id = run_id or new_run_id()
-        cols = [*scope, *[c for c in partition_by if c not in scope], "run_id"]
+        # The run is the top folder, so a run adds one folder per partition
+        # value rather than one more level under each of them.
+        cols = ["run_id", *self._value_columns(scope, partition_by)]
+        if len(cols) > 1:
+            # One writer task per partition value, so a date gets one file
+            # instead of one per task.  An explicit count keeps adaptive
+            # execution from folding a small result into one writer task.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(n, *cols[1:])
         writer = df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(*cols).format(fmt)
         if fmt == "json":
             writer = writer.option("ignoreNullFields", "false").option("encoding", "UTF-8")
@@ -94,6 +104,12 @@ class TableStore:
         writer.save(self.path(table))
         return run_id
 
+    @staticmethod
+    def _value_columns(scope: tuple[str, ...], partition_by: tuple[str, ...]) -> list[str]:
+        """Partition columns below the run folder: ``partition_by`` first (in
+        the caller's order), then the scope columns not listed there."""
+        return [*partition_by, *[c for c in scope if c not in partition_by]]
+
     def commit(
         self, table: str, run_id: str, scope_values: DataFrame | None = None, schema: str | None = None
     ) -> None:
@@ -121,11 +137,19 @@ class TableStore:
         """Write and commit in one step."""
         scope = tuple(scope_values.columns) if scope_values is not None else ()
         run_id = self.write(df, table, scope, partition_by, fmt=fmt)
-        cols = [*scope, *[c for c in partition_by if c not in scope]]
-        stored = df.select(*[c for c in df.columns if c not in cols], *cols).withColumn("run_id", F.lit(run_id))
-        self.commit(table, run_id, scope_values, stored.schema.json())
+        cols = self._value_columns(scope, partition_by)
+        self.commit(table, run_id, scope_values, self._schema_json(df, cols))
         return run_id
 
+    @staticmethod
+    def _schema_json(df: DataFrame, cols: list[str]) -> str:
+        """Schema of the table as read back: data columns, then the
+        partition columns in folder order."""
+        fields = {f.name: f for f in df.schema.fields}
+        data = [fields[c] for c in df.columns if c not in cols]
+        run = StructType().add("run_id", "string")
+        return StructType([*data, run.fields[0], *[fields[c] for c in cols]]).json()
+
     def committed_runs(self, table: str, scope_schema: str = "") -> DataFrame:
         schema = ", ".join(s for s in (scope_schema, "run_id string, committed_at string, table_schema string") if s)
         return self.spark.read.schema(schema).json(self._commit_path(table))
