@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from factorscreen.config import SHANGHAI_PREFIXES
 
-# Unicode white space (tab, U+3000, ...) at either end of a text.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space (U+3000).
+UNICODE_SPACES = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain decimal: optional sign, digits, optional fraction.
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # An ISO date, optionally followed by a time of day.
@@ -25,7 +32,7 @@ def _col(c) -> Column:
 
 def trim_unicode(c) -> Column:
     """Strip Unicode white space at both ends; inner characters are kept."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACES))
 
 
 def clean_code(c) -> Column:

@@ -22,20 +22,31 @@ def normalize_quotes(raw: DataFrame) -> DataFrame:
     when ``|PE| >= 200`` and a whole PB only when ``|PB| >= 20``.  PE is the
     trailing PE, else the dynamic PE.  Text that is not a plain decimal is
     missing.
+
+    Parsing and rescaling are two projections, so each text is matched and
+    parsed once rather than once per branch of the rescaling.
     """
-    price = parse_plain_number("price")
-    pe_raw = F.coalesce(parse_plain_number("pe_ttm"), parse_plain_number("pe_dynamic"))
-    pb_raw = parse_plain_number("pb")
-    return raw.select(
+    parsed = raw.select(
         "fetched_at",
         F.col("as_of").cast("date").alias("as_of"),
-        clean_code("code").alias("code"),
+        trim_unicode("code").alias("code_text"),
         trim_unicode("name").alias("name"),
-        F.when(_whole(price), price / 100).otherwise(price).alias("price"),
-        F.when(_whole(pe_raw) & (F.abs(pe_raw) >= 200), pe_raw / 100).otherwise(pe_raw).alias("pe"),
-        F.when(_whole(pb_raw) & (F.abs(pb_raw) >= 20), pb_raw / 100).otherwise(pb_raw).alias("pb"),
+        parse_plain_number("price").alias("price_n"),
+        F.coalesce(parse_plain_number("pe_ttm"), parse_plain_number("pe_dynamic")).alias("pe_n"),
+        parse_plain_number("pb").alias("pb_n"),
         parse_plain_number("market_cap").alias("market_cap"),
     )
+    price, pe, pb, code = F.col("price_n"), F.col("pe_n"), F.col("pb_n"), F.col("code_text")
+    return parsed.select(
+        "fetched_at",
+        "as_of",
+        F.when(F.length(code) < 6, F.lpad(code, 6, "0")).otherwise(code).alias("code"),
+        "name",
+        F.when(_whole(price), price / 100).otherwise(price).alias("price"),
+        F.when(_whole(pe) & (F.abs(pe) >= 200), pe / 100).otherwise(pe).alias("pe"),
+        F.when(_whole(pb) & (F.abs(pb) >= 20), pb / 100).otherwise(pb).alias("pb"),
+        "market_cap",
+    )
 
 
 def quote_rejections(normalized: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -56,12 +67,11 @@ def latest_fetch(rows: DataFrame) -> DataFrame:
     """Keep one row per ``(as_of, code)``: the latest ``fetched_at``, ties by
     larger price (missing lowest), then larger market cap.
 
-    Written as a ``max`` over a struct, so the partial aggregate runs before
-    the shuffle: a stock re-fetched many times a day sends one row per task.
+    Written as ``max_by``, so the partial aggregate runs before the shuffle:
+    a stock re-fetched many times a day sends one row per task.
     """
-    best = F.max(
-        F.struct("fetched_at", "price", "market_cap", "name", "pe", "pb")
-    ).alias("best")
+    order = F.struct("fetched_at", "price", "market_cap", "name", "pe", "pb")
+    best = F.max_by(F.struct("name", "price", "pe", "pb", "market_cap", "fetched_at"), order).alias("best")
     return rows.groupBy("as_of", "code").agg(best).select(
         "as_of",
         "code",
