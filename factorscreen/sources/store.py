@@ -165,16 +165,25 @@ class TableStore:
             F.max(F.struct("committed_at", "run_id"))["run_id"].alias("run_id")
         )
         newest = commits.orderBy(F.desc("committed_at")).select("table_schema").first()
-        reader = self.spark.read.format(fmt)
+        # Only the folders of runs that are current for some scope value are
+        # listed, so superseded runs cost nothing however many pile up.  The
+        # list has one entry per write, not per row.
+        current = sorted(r[0] for r in latest.select("run_id").distinct().collect())
+        reader = self.spark.read.format(fmt).option("basePath", self.path(table))
         if newest is not None and newest[0]:
             reader = reader.schema(StructType.fromJson(json.loads(newest[0])))
         if fmt == "csv":
             reader = reader.option("header", "true")
-        try:
-            data = reader.load(self.path(table))
-        except AnalysisException:
+        data = None
+        if current:
+            try:
+                data = reader.load(f"{self.path(table)}/run_id={{{','.join(current)}}}")
+            except AnalysisException:
+                # Committed runs that wrote no rows leave no folder.
+                data = None
+        if data is None:
             if newest is None or not newest[0]:
-                raise
+                raise FileNotFoundError(f"table {table} has no readable committed run")
             data = self.spark.createDataFrame([], StructType.fromJson(json.loads(newest[0])))
         return data.join(F.broadcast(latest), [*scope, "run_id"], "left_semi").drop("run_id")
 
