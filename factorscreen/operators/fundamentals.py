@@ -162,8 +162,16 @@ def _state_points(relevant: DataFrame, visible_col: str, window_start: Column, w
 def financial_states(income: DataFrame, balance: DataFrame, dates: DataFrame, lookback: int = 4) -> DataFrame:
     """Newest disclosed statement pair per state ``(code, anchor, t)``; the
     anchor is a quarter end and a pair of period ``p`` competes while ``p`` is
-    one of the anchor's last ``lookback`` quarter ends."""
-    relevant = (
+    one of the anchor's last ``lookback`` quarter ends.
+
+    A state's choice is the best pair visible by ``t``: a running ``max``
+    over the anchor's pairs ordered by the day they become visible inside
+    the anchor window, so each pair is read once rather than once per later
+    state.  The window's partitioning on ``(code, anchor)`` also serves the
+    per-state aggregate and ``t_next``, with no further shuffle.
+    """
+    window_end = F.last_day(F.add_months(F.col("anchor"), 3))
+    timed = (
         version_pairs(income, balance)
         .withColumn(
             "anchor",
@@ -175,12 +183,23 @@ def financial_states(income: DataFrame, balance: DataFrame, dates: DataFrame, lo
             ),
         )
         .join(_anchors_of(dates, quarter_anchor), "anchor", "left_semi")
+        .where(F.col("visible_from") < window_end)
+        .withColumn("t", F.greatest(F.col("anchor"), F.col("visible_from")))
     )
-    points = _state_points(
-        relevant, "visible_from", F.col("anchor"), F.last_day(F.add_months(F.col("anchor"), 3))
+    so_far = Window.partitionBy("code", "anchor").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    best = F.max(F.struct(*_LATEST_ORDER, *_LATEST_PAYLOAD)).over(so_far)
+    per_state = timed.select("code", "anchor", "t", best.alias("best")).groupBy("code", "anchor", "t").agg(
+        F.max("best").alias("best")
+    )
+    nxt = F.lead("t").over(Window.partitionBy("code", "anchor").orderBy("t"))
+    return per_state.select(
+        "code",
+        "anchor",
+        "t",
+        nxt.alias("t_next"),
+        *[F.col(f"best.{c}").alias(c) for c in FINANCIAL_COLUMNS],
+        F.lit(MODE_LATEST).alias("mode"),
     )
-    visible = points.join(relevant, ["code", "anchor"]).where(F.col("visible_from") <= F.col("t"))
-    return _newest_pair(visible, ("code", "anchor", "t", "t_next"), MODE_LATEST)
 
 
 def at_run_dates(states: DataFrame, dates: DataFrame, anchor_of) -> DataFrame:
