@@ -26,7 +26,7 @@ from factorscreen.operators.factors import (
 )
 from factorscreen.operators.factors import quote_table as build_quote_table
 from factorscreen.plans.inputs import market
-from factorscreen.sources.quotes import valuation_metrics
+from factorscreen.sources.quotes import daily_quotes, valuation_metrics
 from factorscreen.sources.store import TableStore
 
 
@@ -144,10 +144,17 @@ def ttm_dividend_yield_job(spark: SparkSession, data_dir: str, start=HISTORY_STA
     return ttm_dividend_yield(m.quotes, m.dividends, m.dates())
 
 
-def valuation_metrics_job(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
-    """Market cap in 100 million CNY and the valuation formula per daily quote."""
-    m = market(spark, data_dir, start, end)
-    return valuation_metrics(m.quotes).select(
+def valuation_metrics_job(
+    spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Market cap in 100 million CNY and the valuation formula per daily
+    quote; every trading day of the feed unless bounds are given."""
+    m = market(spark, data_dir)
+    raw = m.raw("quote_snapshots")
+    if start is not None and end is not None:
+        raw = raw.where(F.col("as_of").between(F.lit(start), F.lit(end)))
+    quotes, _ = daily_quotes(raw, m.calendar)
+    return valuation_metrics(quotes).select(
         "as_of", "code", "price", "pe", "pb", "market_cap_100m", "valuation"
     )
 

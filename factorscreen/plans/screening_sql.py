@@ -303,3 +303,38 @@ FROM tagged"""
 VALUATION_FILTER_SQL = (
     _CLEAN + _FACTORS + "x AS (SELECT 1)\nSELECT as_of, code, valuation FROM factors WHERE valuation < 10"
 )
+
+# Three-year factors and period lists: columns of the common expressions.
+_ALL = _CLEAN + _FACTORS + "x AS (SELECT 1)\n"
+
+GROWTH_CAGR_SQL = _ALL + "SELECT as_of, code, revenue_cagr, profit_cagr FROM three"
+
+AVG_NET_MARGIN_SQL = _ALL + "SELECT as_of, code, avg_net_margin FROM three"
+
+AVG_ROE_SQL = _ALL + "SELECT as_of, code, avg_roe FROM three"
+
+GROWTH_STREAKS_SQL = _ALL + "SELECT as_of, code, revenue_streak, profit_streak, dual_streak FROM three"
+
+CASH_FLOW_GROWTH_SQL = _ALL + "SELECT as_of, code, cash_flow_growth FROM three"
+
+QUARTER_PERIODS_SQL = _ALL + "SELECT as_of, CAST(i AS INTEGER) AS i, period_end FROM qp"
+
+ANNUAL_PERIODS_SQL = _ALL + "SELECT as_of, CAST(i AS INTEGER) AS i, period_end FROM ap"
+
+QUOTE_TABLE_SQL = _ALL + "SELECT as_of, code, name, price, pe, pb, market_cap_100m, valuation FROM qt"
+
+# Every visible version on every candidate period, exact repeats once.
+DISCLOSED_REPORTS_SQL = (
+    _ALL
+    + "SELECT DISTINCT qp.as_of, i.code, i.period_end, i.income_announced, i.revenue, i.net_profit "
+    "FROM income i JOIN qp USING (period_end) "
+    "WHERE i.income_announced IS NOT NULL AND i.income_announced <= qp.as_of"
+)
+
+STATEMENT_PAIRS_SQL = (
+    _ALL
+    + "SELECT DISTINCT qp.as_of, i.code, i.period_end, i.income_announced, b.balance_announced, i.revenue, "
+    "i.net_profit, b.debt_ratio "
+    "FROM income i JOIN balance b USING (code, period_end) JOIN qp USING (period_end) "
+    "WHERE i.income_announced <= qp.as_of AND b.balance_announced <= qp.as_of"
+)
