@@ -27,3 +27,41 @@ VALUATION_METRICS_SQL = (
     "CASE WHEN pe IS NOT NULL AND pb IS NOT NULL AND pb <> 0 THEN pe * (pb - 1.0) / pb END AS valuation "
     "FROM quote_daily"
 )
+
+QUOTE_NORMALIZE_SQL = _CLEAN + "x AS (SELECT 1)\nSELECT fetched_at, as_of, code, name, price, pe, pb, market_cap FROM q_norm"
+
+INCOME_TYPED_SQL = _CLEAN + r"""x AS (SELECT 1)
+SELECT CASE WHEN length(c) < 6 THEN lpad(c, 6, '0') ELSE c END AS code,
+       regexp_replace(name, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS name,
+       period_end,
+       CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS revenue,
+       CASE WHEN isnan(revenue_yoy) THEN NULL ELSE revenue_yoy END AS revenue_yoy,
+       CASE WHEN isnan(net_profit) THEN NULL ELSE net_profit END AS net_profit,
+       CASE WHEN isnan(profit_yoy) THEN NULL ELSE profit_yoy END AS profit_yoy,
+       CASE WHEN isnan(roe) THEN NULL ELSE roe END AS roe,
+       CASE WHEN isnan(ocf_per_share) THEN NULL ELSE ocf_per_share END AS ocf_per_share,
+       industry,
+       CASE WHEN regexp_full_match(announced, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?)?')
+            THEN CAST(try_strptime(substr(announced, 1, 10), '%Y-%m-%d') AS DATE) END AS income_announced
+FROM (SELECT DISTINCT *, regexp_replace(code, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS c FROM income_reports)"""
+
+BALANCE_TYPED_SQL = _CLEAN + "x AS (SELECT 1)\nSELECT code, period_end, debt_ratio, balance_announced FROM balance"
+
+# Income rows, then balance rows, each with its own announcement date.
+REPORT_PANEL_SQL = _CLEAN + """x AS (SELECT 1)
+SELECT 'income' AS kind, code, period_end, income_announced AS announced, revenue, net_profit,
+       CAST(NULL AS DOUBLE) AS debt_ratio
+FROM income
+UNION ALL
+SELECT 'balance' AS kind, code, period_end, balance_announced AS announced, CAST(NULL AS DOUBLE) AS revenue,
+       CAST(NULL AS DOUBLE) AS net_profit, debt_ratio
+FROM balance"""
+
+# Every calendar day of 2021 to 2024 as candidates; weekdays only when the
+# calendar is empty.
+TRADING_DAY_FILTER_SQL = """
+SELECT DISTINCT CAST(d AS DATE) AS run_date
+FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) IN (SELECT trade_date FROM trading_days)
+   OR (NOT EXISTS (SELECT 1 FROM trading_days) AND isodow(d) <= 5)
+"""

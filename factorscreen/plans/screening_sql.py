@@ -338,3 +338,15 @@ STATEMENT_PAIRS_SQL = (
     "FROM income i JOIN balance b USING (code, period_end) JOIN qp USING (period_end) "
     "WHERE i.income_announced <= qp.as_of AND b.balance_announced <= qp.as_of"
 )
+
+# Pairs of the pinned period 2023-12-31, newest visible pair per date.
+FINANCIALS_FIXED_PERIOD_SQL = _ALL + """SELECT as_of, code, period_end, revenue, net_profit, industry, debt_ratio,
+       income_announced, balance_announced, 'fixed_report_date' AS mode
+FROM (
+  SELECT r.as_of, p.*, row_number() OVER (PARTITION BY r.as_of, p.code ORDER BY p.income_announced DESC,
+         p.balance_announced DESC, p.revenue DESC NULLS LAST, p.net_profit DESC NULLS LAST,
+         p.revenue_yoy DESC NULLS LAST, p.profit_yoy DESC NULLS LAST, p.roe DESC NULLS LAST,
+         p.ocf_per_share DESC NULLS LAST, p.industry DESC NULLS LAST, p.debt_ratio DESC NULLS LAST) AS rn
+  FROM pairs p JOIN run_dates r ON p.visible_from <= r.as_of
+  WHERE p.period_end = DATE '2023-12-31'
+) WHERE rn = 1"""
