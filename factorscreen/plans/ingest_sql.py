@@ -34,12 +34,12 @@ INCOME_TYPED_SQL = _CLEAN + r"""x AS (SELECT 1)
 SELECT CASE WHEN length(c) < 6 THEN lpad(c, 6, '0') ELSE c END AS code,
        regexp_replace(name, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS name,
        period_end,
-       CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS revenue,
-       CASE WHEN isnan(revenue_yoy) THEN NULL ELSE revenue_yoy END AS revenue_yoy,
-       CASE WHEN isnan(net_profit) THEN NULL ELSE net_profit END AS net_profit,
-       CASE WHEN isnan(profit_yoy) THEN NULL ELSE profit_yoy END AS profit_yoy,
-       CASE WHEN isnan(roe) THEN NULL ELSE roe END AS roe,
-       CASE WHEN isnan(ocf_per_share) THEN NULL ELSE ocf_per_share END AS ocf_per_share,
+       CASE WHEN CAST(revenue AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE revenue END AS revenue,
+       CASE WHEN CAST(revenue_yoy AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE revenue_yoy END AS revenue_yoy,
+       CASE WHEN CAST(net_profit AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE net_profit END AS net_profit,
+       CASE WHEN CAST(profit_yoy AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE profit_yoy END AS profit_yoy,
+       CASE WHEN CAST(roe AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE roe END AS roe,
+       CASE WHEN CAST(ocf_per_share AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE ocf_per_share END AS ocf_per_share,
        industry,
        CASE WHEN regexp_full_match(announced, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?)?')
             THEN CAST(try_strptime(substr(announced, 1, 10), '%Y-%m-%d') AS DATE) END AS income_announced

@@ -4,7 +4,9 @@ the Spark jobs on the same tables; they are a second, independent statement
 of the rules, not used by the jobs themselves."""
 
 # Cleaning macros shared by the statements below, as common table
-# expressions over the raw views.
+# expressions over the raw views.  NaN is tested through its text form:
+# parquet min/max statistics leave NaN out, so a statistics-based rewrite
+# could fold ``isnan`` to false on a column that does hold NaN.
 _CLEAN = r"""
 WITH
 run_dates AS (
@@ -49,12 +51,12 @@ quote_daily AS (
 income AS (
   SELECT CASE WHEN length(c) < 6 THEN lpad(c, 6, '0') ELSE c END AS code,
          CAST(period_end AS DATE) AS period_end,
-         CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS revenue,
-         CASE WHEN isnan(revenue_yoy) THEN NULL ELSE revenue_yoy END AS revenue_yoy,
-         CASE WHEN isnan(net_profit) THEN NULL ELSE net_profit END AS net_profit,
-         CASE WHEN isnan(profit_yoy) THEN NULL ELSE profit_yoy END AS profit_yoy,
-         CASE WHEN isnan(roe) THEN NULL ELSE roe END AS roe,
-         CASE WHEN isnan(ocf_per_share) THEN NULL ELSE ocf_per_share END AS ocf_per_share,
+         CASE WHEN CAST(revenue AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE revenue END AS revenue,
+         CASE WHEN CAST(revenue_yoy AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE revenue_yoy END AS revenue_yoy,
+         CASE WHEN CAST(net_profit AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE net_profit END AS net_profit,
+         CASE WHEN CAST(profit_yoy AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE profit_yoy END AS profit_yoy,
+         CASE WHEN CAST(roe AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE roe END AS roe,
+         CASE WHEN CAST(ocf_per_share AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE ocf_per_share END AS ocf_per_share,
          industry,
          CASE WHEN regexp_full_match(announced, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?)?')
               THEN CAST(try_strptime(substr(announced, 1, 10), '%Y-%m-%d') AS DATE) END AS income_announced
@@ -63,7 +65,7 @@ income AS (
 balance AS (
   SELECT CASE WHEN length(c) < 6 THEN lpad(c, 6, '0') ELSE c END AS code,
          CAST(period_end AS DATE) AS period_end,
-         CASE WHEN isnan(debt_ratio) THEN NULL ELSE debt_ratio END AS debt_ratio,
+         CASE WHEN CAST(debt_ratio AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE debt_ratio END AS debt_ratio,
          CASE WHEN regexp_full_match(announced, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?)?')
               THEN CAST(try_strptime(substr(announced, 1, 10), '%Y-%m-%d') AS DATE) END AS balance_announced
   FROM (SELECT DISTINCT *, regexp_replace(code, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS c FROM balance_reports)
@@ -76,7 +78,7 @@ dividends AS (
              THEN CAST(try_strptime(substr(pay_date, 1, 10), '%Y-%m-%d') AS DATE) END,
         CASE WHEN regexp_full_match(ex_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?)?')
              THEN CAST(try_strptime(substr(ex_date, 1, 10), '%Y-%m-%d') AS DATE) END) AS effective_date,
-      CASE WHEN isnan(cash_per_10) THEN NULL ELSE cash_per_10 END AS cash_per_10
+      CASE WHEN CAST(cash_per_10 AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE cash_per_10 END AS cash_per_10
     FROM (SELECT *, regexp_replace(code, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS c FROM dividend_events)
   ) WHERE effective_date IS NOT NULL AND cash_per_10 > 0
 ),
@@ -350,3 +352,110 @@ FROM (
   FROM pairs p JOIN run_dates r ON p.visible_from <= r.as_of
   WHERE p.period_end = DATE '2023-12-31'
 ) WHERE rn = 1"""
+
+# Picks of both screens per run date, with each run date's place in the
+# calendar, as common expressions after ``picks``.
+_TAGGED = """,
+rd AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS idx FROM run_dates),
+tagged AS (
+  SELECT as_of, code, 'dividend' AS strategy FROM picks WHERE is_dividend_pick
+  UNION ALL
+  SELECT as_of, code, 'growth' AS strategy FROM picks WHERE is_growth_pick
+)"""
+
+# Held, added and removed per strategy and run date, against the run date
+# before it.
+SCREEN_TURNOVER_SQL = (
+    _CLEAN
+    + _FACTORS
+    + _flags(False)
+    + _TAGGED
+    + """,
+grid AS (
+  SELECT rd.as_of, p.as_of AS prev, s.strategy
+  FROM rd LEFT JOIN rd p ON p.idx = rd.idx - 1 CROSS JOIN (VALUES ('dividend'), ('growth')) s(strategy)
+),
+cur AS (SELECT g.as_of, g.strategy, t.code FROM grid g JOIN tagged t ON t.as_of = g.as_of AND t.strategy = g.strategy),
+prv AS (SELECT g.as_of, g.strategy, t.code FROM grid g JOIN tagged t ON t.as_of = g.prev AND t.strategy = g.strategy),
+both_days AS (
+  SELECT coalesce(c.as_of, p.as_of) AS as_of, coalesce(c.strategy, p.strategy) AS strategy,
+         c.code IS NOT NULL AS now_held, p.code IS NOT NULL AS held_before
+  FROM cur c FULL JOIN prv p ON c.as_of = p.as_of AND c.strategy = p.strategy AND c.code = p.code
+)
+SELECT g.as_of, g.strategy,
+       count(*) FILTER (WHERE b.now_held) AS held,
+       count(*) FILTER (WHERE b.now_held AND NOT b.held_before) AS added,
+       count(*) FILTER (WHERE b.held_before AND NOT b.now_held) AS removed
+FROM grid g LEFT JOIN both_days b ON b.as_of = g.as_of AND b.strategy = g.strategy
+GROUP BY g.as_of, g.strategy"""
+)
+
+# Holding spells: islands of consecutive run dates per strategy and code,
+# with the switch on; ends with ``ph``.
+_SPELLS = (
+    _CLEAN
+    + _FACTORS
+    + _flags(True)
+    + _TAGGED
+    + """,
+isl AS (
+  SELECT t.strategy, t.code, rd.as_of, rd.idx,
+         rd.idx - row_number() OVER (PARTITION BY t.strategy, t.code ORDER BY rd.idx) AS grp
+  FROM tagged t JOIN rd USING (as_of)
+),
+spells AS (SELECT strategy, code, min(as_of) AS entry_date, max(idx) AS last_idx FROM isl GROUP BY strategy, code, grp),
+ph AS (
+  SELECT s.strategy, s.code, s.entry_date, qe.price AS entry_price, nx.as_of AS exit_date, qx.price AS exit_price,
+         CASE WHEN nx.as_of IS NULL OR qx.price IS NULL THEN NULL
+              WHEN qe.price > 0 THEN qx.price / qe.price - 1 ELSE 0 END AS pnl
+  FROM spells s
+  LEFT JOIN rd nx ON nx.idx = s.last_idx + 1
+  LEFT JOIN quote_daily qe ON qe.as_of = s.entry_date AND qe.code = s.code
+  LEFT JOIN quote_daily qx ON qx.as_of = nx.as_of AND qx.code = s.code
+)"""
+)
+
+POSITION_HISTORY_SQL = _SPELLS + "\nSELECT * FROM ph"
+
+# Closed spells per strategy and over all strategies.
+BACKTEST_STATS_SQL = (
+    _SPELLS
+    + """,
+closed AS (SELECT * FROM ph WHERE exit_date IS NOT NULL AND pnl IS NOT NULL),
+curves AS (SELECT strategy AS curve, pnl FROM closed UNION ALL SELECT 'ALL' AS curve, pnl FROM closed)
+SELECT curve AS strategy, count(*) AS trades, count(*) FILTER (WHERE pnl > 0) * 100.0 / count(*) AS win_rate,
+       sum(pnl * 100) AS total_return_pct, sum(pnl * 100) AS curve_end
+FROM curves GROUP BY curve"""
+)
+
+# Holding rules in reporting order (switch off), one row per rule and stock
+# with whether it passes; ends with ``checks``.
+_CHECKS = (
+    _CLEAN
+    + _FACTORS
+    + """checks AS (
+  SELECT as_of, code, 1 AS rule_no, 'valuation' AS field, valuation AS v, coalesce(valuation < 10, false) AS ok FROM factors
+  UNION ALL SELECT as_of, code, 2, 'ttm_yield', ttm_yield, coalesce(ttm_yield > 3, false) FROM factors
+  UNION ALL SELECT as_of, code, 3, 'market_cap_100m', market_cap_100m, coalesce(market_cap_100m > 100, false) FROM factors
+  UNION ALL SELECT as_of, code, 4, 'avg_net_margin', avg_net_margin, coalesce(avg_net_margin > 10, false) FROM factors
+  UNION ALL SELECT as_of, code, 5, 'profit_cagr', profit_cagr, coalesce(profit_cagr > 5, false) FROM factors
+  UNION ALL SELECT as_of, code, 6, 'revenue_streak', CASE WHEN revenue_streak THEN 1.0 WHEN NOT revenue_streak THEN 0.0 END,
+                   coalesce(revenue_streak, false) FROM factors
+  UNION ALL SELECT as_of, code, 7, 'profit_streak', CASE WHEN profit_streak THEN 1.0 WHEN NOT profit_streak THEN 0.0 END,
+                   coalesce(profit_streak, false) FROM factors
+  UNION ALL SELECT as_of, code, 8, 'debt_ratio', debt_ratio, coalesce(debt_ratio < 50, false) FROM factors
+)
+"""
+)
+
+RULE_VIOLATIONS_SQL = (
+    _CHECKS
+    + "SELECT as_of, code, CAST(rule_no AS INTEGER) AS rule_no, field, round(v, 4) AS value, v IS NULL AS missing "
+    "FROM checks WHERE NOT ok AND as_of = DATE '2024-12-31'"
+)
+
+RULE_FAILURE_COUNTS_SQL = (
+    _CHECKS
+    + "SELECT as_of, field, count(*) AS failing, count(*) FILTER (WHERE v IS NULL) AS missing "
+    "FROM checks WHERE NOT ok GROUP BY as_of, field"
+)
