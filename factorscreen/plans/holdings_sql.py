@@ -1,6 +1,9 @@
 """Reference SQL (DuckDB dialect) of the holding-list queries, over views
 named after the raw tables; tests compare the Spark jobs with it."""
 
+from factorscreen.config import ADVICE_HOLD, ADVICE_SELL, REASON_AMBIGUOUS, REASON_UNRESOLVED
+from factorscreen.plans.screening_sql import _CHECKS, _CLEAN, _FACTORS
+
 # Split on ASCII commas, trim Unicode white space, drop empty pieces and
 # number the kept ones from 1; exact repeat lists count once.
 HOLDING_TOKENS_SQL = r"""
@@ -13,3 +16,71 @@ FROM (
   WHERE raw IS NOT NULL
 )
 """
+
+# Tokens resolved against the master, as common table expressions after
+# the cleaning ones; ends with ``resolved`` (first token per account and
+# code, every failed token).  Six ASCII digits in total match on code,
+# anything else must equal a name.
+_RESOLVED = (
+    "tokens AS ("
+    + HOLDING_TOKENS_SQL
+    + r"""),
+matched AS (
+  SELECT t.account_id, t.seq, t.position, t.token AS input, count(DISTINCT m.code) AS n, min(m.code) AS code
+  FROM (SELECT *, regexp_replace(token, '[^0-9]', '', 'g') AS digits FROM tokens) t
+  LEFT JOIN master m ON CASE WHEN length(t.digits) = 6 THEN m.code = t.digits ELSE m.name = t.token END
+  GROUP BY t.account_id, t.seq, t.position, t.token
+),
+resolved AS (
+  SELECT account_id, seq, position, input, status, code, reason FROM (
+    SELECT account_id, seq, position, input,
+           CASE WHEN n = 1 THEN 'resolved' WHEN n = 0 THEN 'unresolved' ELSE 'ambiguous' END AS status,
+           CASE WHEN n = 1 THEN code END AS code,
+           CASE WHEN n = 0 THEN '{unresolved}' WHEN n > 1 THEN '{ambiguous}' END AS reason,
+           row_number() OVER (PARTITION BY account_id, n = 1, CASE WHEN n = 1 THEN code END ORDER BY seq, position) AS rn
+    FROM matched
+  ) WHERE status <> 'resolved' OR rn = 1
+)
+""".format(unresolved=REASON_UNRESOLVED, ambiguous=REASON_AMBIGUOUS)
+)
+
+RESOLVE_HOLDINGS_SQL = _CLEAN + _RESOLVED + "SELECT * FROM resolved"
+
+# Factor rows of 2024-12-31 for the codes resolved from account
+# 880000000000.
+UNIVERSE_RESTRICT_SQL = (
+    _CLEAN
+    + _FACTORS
+    + _RESOLVED
+    + """SELECT as_of, code, name, valuation, ttm_yield, profit_cagr FROM factors
+WHERE as_of = DATE '2024-12-31'
+  AND code IN (SELECT code FROM resolved WHERE account_id = 880000000000 AND status = 'resolved')"""
+)
+
+# Verdict of every resolved holding on 2024-12-31: failed fields in rule
+# order; a holding without a factor row fails every rule.
+HOLDING_CHECK_SQL = (
+    _CHECKS
+    + ",\n"
+    + _RESOLVED
+    + """,
+failed AS (
+  SELECT code, list(field ORDER BY rule_no) AS failures FROM checks
+  WHERE NOT ok AND as_of = DATE '2024-12-31' GROUP BY code
+),
+verdicts AS (
+  SELECT r.account_id, r.code, r.input, coalesce(f.name, mc.name) AS name, f.period_end,
+         CASE WHEN f.code IS NULL
+              THEN ['valuation', 'ttm_yield', 'market_cap_100m', 'avg_net_margin', 'profit_cagr',
+                    'revenue_streak', 'profit_streak', 'debt_ratio']
+              ELSE coalesce(v.failures, []) END AS failures
+  FROM resolved r
+  LEFT JOIN factors f ON f.code = r.code AND f.as_of = DATE '2024-12-31'
+  LEFT JOIN failed v ON v.code = r.code
+  LEFT JOIN master_codes mc ON mc.code = r.code
+  WHERE r.status = 'resolved'
+)
+SELECT account_id, code, input, name, period_end, len(failures) = 0 AS passed,
+       CASE WHEN len(failures) = 0 THEN '{hold}' ELSE '{sell}' END AS advice, failures
+FROM verdicts""".replace("{hold}", ADVICE_HOLD).replace("{sell}", ADVICE_SELL)
+)

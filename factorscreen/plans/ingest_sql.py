@@ -65,3 +65,12 @@ FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2024-12-31', INTERVAL 1
 WHERE CAST(d AS DATE) IN (SELECT trade_date FROM trading_days)
    OR (NOT EXISTS (SELECT 1 FROM trading_days) AND isodow(d) <= 5)
 """
+
+# Spells of one quoted name per code: islands of consecutive quote days.
+NAME_HISTORY_SQL = _CLEAN + """x AS (SELECT 1)
+SELECT code, name, min(as_of) AS first_date, max(as_of) AS last_date, count(*) AS days FROM (
+  SELECT code, name, as_of,
+         row_number() OVER (PARTITION BY code ORDER BY as_of)
+         - row_number() OVER (PARTITION BY code, name ORDER BY as_of) AS run
+  FROM quote_daily
+) GROUP BY code, name, run"""

@@ -459,3 +459,43 @@ RULE_FAILURE_COUNTS_SQL = (
     + "SELECT as_of, field, count(*) AS failing, count(*) FILTER (WHERE v IS NULL) AS missing "
     "FROM checks WHERE NOT ok GROUP BY as_of, field"
 )
+
+# Deepest fall of each running-return curve (per strategy and 'ALL') from
+# its earlier peak.  The curve starts at 0 on the entry date of its first
+# trade; the peak of a point is the first point reaching the running max.
+CURVE_DRAWDOWN_SQL = (
+    _SPELLS
+    + """,
+closed AS (SELECT * FROM ph WHERE exit_date IS NOT NULL AND pnl IS NOT NULL),
+curves AS (
+  SELECT strategy AS curve, strategy, code, entry_date, exit_date, pnl FROM closed
+  UNION ALL
+  SELECT 'ALL' AS curve, strategy, code, entry_date, exit_date, pnl FROM closed
+),
+pts AS (
+  SELECT curve, entry_date, exit_date AS d,
+         row_number() OVER (PARTITION BY curve ORDER BY exit_date, strategy, code) AS seq,
+         sum(pnl * 100) OVER (PARTITION BY curve ORDER BY exit_date, strategy, code
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v
+  FROM curves
+),
+allp AS (
+  SELECT curve, 0 AS seq, coalesce(entry_date, d) AS d, 0.0 AS v FROM pts WHERE seq = 1
+  UNION ALL
+  SELECT curve, seq, d, v FROM pts
+),
+peaks AS (
+  SELECT *, max(v) OVER (PARTITION BY curve ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pk
+  FROM allp
+),
+records AS (
+  SELECT p.curve, p.pk, a.d AS peak_date FROM (SELECT curve, pk, min(seq) AS pseq FROM peaks GROUP BY curve, pk) p
+  JOIN allp a ON a.curve = p.curve AND a.seq = p.pseq
+),
+falls AS (
+  SELECT k.curve, k.seq, k.pk - k.v AS fall, r.peak_date, k.d AS trough_date,
+         row_number() OVER (PARTITION BY k.curve ORDER BY k.pk - k.v DESC, k.seq) AS rn
+  FROM peaks k JOIN records r ON r.curve = k.curve AND r.pk = k.pk
+)
+SELECT curve AS strategy, fall AS max_drawdown_pct, peak_date, trough_date FROM falls WHERE rn = 1"""
+)
