@@ -2,6 +2,8 @@
 ``run_documents``; tests compare the Spark jobs with it.  A bare NaN in a
 document is rewritten to null before the JSON is validated."""
 
+from factorscreen.config import STRATEGY_LABELS
+
 # Distinct saved rows with NaN numbers as null and whether the document is
 # valid JSON; as the first common table expressions.  NaN can follow a
 # separator that an earlier match consumed, so the rewrite runs twice.
@@ -72,7 +74,8 @@ _COMPLETED = (
     + _TRADES
     + """latest AS (SELECT portfolio_id, max(saved_at) AS saved_at FROM parsed WHERE readable GROUP BY portfolio_id),
 completed AS (
-  SELECT t.portfolio_id, t.position, coalesce(t.strategy, 'unknown') AS strategy, t.name, t.entry_date, t.exit_date, t.pnl
+  SELECT t.portfolio_id, t.position, coalesce(t.strategy, 'unknown') AS strategy, t.name, t.entry_date, t.entry_price,
+         t.exit_date, t.exit_price, t.pnl
   FROM trades t JOIN latest l USING (portfolio_id, saved_at)
   WHERE t.exit_date IS NOT NULL AND t.pnl IS NOT NULL
 ),
@@ -110,3 +113,64 @@ FROM pts WHERE seq = 1
 UNION ALL
 SELECT portfolio_id, curve AS strategy, CAST(seq AS INTEGER) AS seq, exit_date AS date, v AS cumulative_return_pct FROM pts"""
 )
+
+_LABEL = (
+    "CASE strategy "
+    + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in STRATEGY_LABELS.items())
+    + " ELSE strategy END"
+)
+
+# Closed trades per portfolio, newest first, with display label and outcome.
+TRADE_LEDGER_SQL = (
+    _COMPLETED
+    + f"""SELECT portfolio_id,
+       CAST(row_number() OVER (PARTITION BY portfolio_id
+                               ORDER BY exit_date DESC, strategy DESC, name DESC, position DESC) AS INTEGER) AS rank,
+       {_LABEL} AS label, name, entry_date, entry_price, exit_date, exit_price, pnl * 100 AS return_pct,
+       CASE WHEN pnl > 0 THEN 'win' WHEN pnl < 0 THEN 'loss' ELSE 'flat' END AS outcome
+FROM completed"""
+)
+
+# Saved positions, plus one position per saved result item for strategies
+# whose saved portfolio is absent or empty.
+_POSITIONS = (
+    _DOCS
+    + f"""held AS (
+  SELECT p.portfolio_id, p.saved_at, s.key AS strategy, n.key AS name,
+         {_date("n.value->>'entry_date'")} AS entry_date, {_num("n.value->'entry_price'")} AS entry_price,
+         false AS backfilled
+  FROM parsed p, json_each(p.j->'portfolio') s, json_each(s.value) n
+  WHERE p.readable AND json_type(p.j->'portfolio') = 'OBJECT' AND json_type(s.value) = 'OBJECT'
+),
+kept AS (
+  SELECT p.portfolio_id, p.saved_at, s.key AS strategy
+  FROM parsed p, json_each(p.j->'portfolio') s
+  WHERE p.readable AND json_type(p.j->'portfolio') = 'OBJECT'
+    AND json_type(s.value) = 'OBJECT' AND len(json_keys(s.value)) > 0
+),
+rebuilt AS (
+  SELECT p.portfolio_id, p.saved_at, r.key AS strategy, i.value->>'股票简称' AS name,
+         CAST(NULL AS DATE) AS entry_date,
+         CASE WHEN i.value->>'最新价' IS NULL THEN 0.0 ELSE TRY_CAST(i.value->>'最新价' AS DOUBLE) END AS entry_price,
+         true AS backfilled
+  FROM parsed p, json_each(p.j->'results') r, json_each(r.value) i
+  WHERE p.readable AND json_type(p.j->'results') = 'OBJECT' AND json_type(r.value) = 'ARRAY'
+    AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.portfolio_id = p.portfolio_id AND k.saved_at = p.saved_at
+                    AND k.strategy = r.key)
+),
+positions AS (SELECT * FROM held UNION ALL SELECT * FROM rebuilt)
+"""
+)
+
+POSITIONS_BACKFILL_SQL = _POSITIONS + "SELECT * FROM positions"
+
+# Per saved row: readable flag, positions it yields and trades it holds.
+STATE_IMPORT_SQL = (
+    _POSITIONS
+    + """, npos AS (SELECT portfolio_id, saved_at, count(*) AS n FROM positions GROUP BY ALL)
+SELECT p.portfolio_id, p.saved_at, p.readable,
+       CASE WHEN p.readable THEN coalesce(n.n, 0) ELSE 0 END AS positions,
+       CASE WHEN p.readable AND json_type(p.j->'trade_history') = 'ARRAY' THEN json_array_length(p.j->'trade_history')
+            ELSE 0 END AS trades
+FROM parsed p LEFT JOIN npos n USING (portfolio_id, saved_at)"""
+)
