@@ -3,6 +3,7 @@
 document is rewritten to null before the JSON is validated."""
 
 from factorscreen.config import STRATEGY_LABELS
+from factorscreen.plans.screening_sql import _CLEAN, _FACTORS, _flags
 
 # Distinct saved rows with NaN numbers as null and whether the document is
 # valid JSON; as the first common table expressions.  NaN can follow a
@@ -133,9 +134,8 @@ FROM completed"""
 
 # Saved positions, plus one position per saved result item for strategies
 # whose saved portfolio is absent or empty.
-_POSITIONS = (
-    _DOCS
-    + f"""held AS (
+_POSITION_CTES = (
+    f"""held AS (
   SELECT p.portfolio_id, p.saved_at, s.key AS strategy, n.key AS name,
          {_date("n.value->>'entry_date'")} AS entry_date, {_num("n.value->'entry_price'")} AS entry_price,
          false AS backfilled
@@ -161,6 +161,7 @@ rebuilt AS (
 positions AS (SELECT * FROM held UNION ALL SELECT * FROM rebuilt)
 """
 )
+_POSITIONS = _DOCS + _POSITION_CTES
 
 POSITIONS_BACKFILL_SQL = _POSITIONS + "SELECT * FROM positions"
 
@@ -174,3 +175,86 @@ SELECT p.portfolio_id, p.saved_at, p.readable,
             ELSE 0 END AS trades
 FROM parsed p LEFT JOIN npos n USING (portfolio_id, saved_at)"""
 )
+
+# One run date's rebalance of every portfolio: prior positions of its newest
+# readable document (names mapped to codes through names that belong to
+# exactly one master code) against the day's picks, which every portfolio
+# receives; ``reb`` holds kept, added and removed rows with the day's price.
+_REBALANCE = (
+    _CLEAN
+    + _FACTORS
+    + _flags(False)
+    + ",\n"
+    + _DOCS.replace("WITH\n", "", 1)
+    + _TRADES
+    + _POSITION_CTES
+    + """,
+names AS (SELECT name, min(code) AS code FROM master GROUP BY name HAVING count(DISTINCT code) = 1),
+latest_doc AS (SELECT portfolio_id, max(saved_at) AS saved_at FROM parsed WHERE readable GROUP BY portfolio_id),
+prior AS (
+  SELECT p.portfolio_id, p.strategy, nm.code, p.name AS prior_name, p.entry_date, p.entry_price
+  FROM positions p JOIN latest_doc l USING (portfolio_id, saved_at) JOIN names nm USING (name)
+),
+ledger AS (
+  SELECT t.portfolio_id, t.strategy, nm.code, t.name, t.entry_date, t.entry_price, t.exit_date, t.exit_price, t.pnl
+  FROM trades t JOIN latest_doc l USING (portfolio_id, saved_at) LEFT JOIN names nm USING (name)
+),
+ports AS (SELECT DISTINCT portfolio_id FROM run_documents),
+day_picks AS (
+  SELECT code, name, 'dividend' AS strategy FROM picks WHERE as_of = DATE '2024-12-31' AND is_dividend_pick
+  UNION ALL
+  SELECT code, name, 'growth' AS strategy FROM picks WHERE as_of = DATE '2024-12-31' AND is_growth_pick
+),
+port_picks AS (SELECT ports.portfolio_id, d.strategy, d.code, d.name AS pick_name FROM ports CROSS JOIN day_picks d),
+day_price AS (SELECT code, price FROM quote_daily WHERE as_of = DATE '2024-12-31'),
+both_sides AS (
+  SELECT coalesce(o.portfolio_id, n.portfolio_id) AS portfolio_id, coalesce(o.strategy, n.strategy) AS strategy,
+         coalesce(o.code, n.code) AS code, o.code IS NOT NULL AS held, n.code IS NOT NULL AS picked,
+         n.pick_name, o.prior_name, o.entry_date, o.entry_price
+  FROM prior o FULL JOIN port_picks n
+    ON o.portfolio_id = n.portfolio_id AND o.strategy = n.strategy AND o.code = n.code
+),
+reb AS (
+  SELECT b.portfolio_id, b.strategy, b.code,
+         CASE WHEN b.held AND b.picked THEN 'kept' WHEN b.picked THEN 'added' ELSE 'removed' END AS action,
+         coalesce(b.pick_name, b.prior_name) AS name, b.prior_name,
+         CASE WHEN b.held THEN b.entry_date ELSE DATE '2024-12-31' END AS entry_date,
+         CASE WHEN b.held THEN b.entry_price ELSE q.price END AS entry_price,
+         q.price
+  FROM both_sides b LEFT JOIN day_price q ON q.code = b.code
+)
+"""
+)
+
+# Return of a closed trade: missing without an exit price, 0 unless the
+# entry price is positive.
+_PNL = "CASE WHEN price IS NULL THEN NULL WHEN entry_price > 0 THEN price / entry_price - 1 ELSE 0.0 END"
+
+PORTFOLIO_UPDATE_SQL = (
+    _REBALANCE
+    + "SELECT portfolio_id, strategy, code, name, entry_date, entry_price FROM reb WHERE action <> 'removed'"
+)
+
+REBALANCE_DIFF_SQL = (
+    _REBALANCE
+    + f"""SELECT portfolio_id, strategy, action, code, CASE WHEN action = 'removed' THEN prior_name ELSE name END AS name,
+       entry_price, CASE WHEN action = 'removed' THEN price END AS exit_price,
+       CASE WHEN action = 'removed' THEN {_PNL} END AS pnl
+FROM reb WHERE action <> 'kept'"""
+)
+
+MARK_TO_MARKET_SQL = (
+    _REBALANCE
+    + """SELECT portfolio_id, strategy, code, entry_price, price,
+       CASE WHEN price IS NULL THEN NULL WHEN entry_price > 0 THEN (price / entry_price - 1) * 100 ELSE 0.0 END AS return_pct
+FROM reb WHERE action <> 'removed'"""
+)
+
+CLOSED_TRADES_SQL = (
+    _REBALANCE
+    + f"""SELECT portfolio_id, strategy, code, name, entry_date, entry_price, exit_date, exit_price, pnl FROM ledger
+UNION ALL
+SELECT portfolio_id, strategy, code, prior_name AS name, entry_date, entry_price, DATE '2024-12-31' AS exit_date,
+       price AS exit_price, {_PNL} AS pnl
+FROM reb WHERE action = 'removed'"""
+)
