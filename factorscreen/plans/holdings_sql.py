@@ -84,3 +84,7 @@ SELECT account_id, code, input, name, period_end, len(failures) = 0 AS passed,
        CASE WHEN len(failures) = 0 THEN '{hold}' ELSE '{sell}' END AS advice, failures
 FROM verdicts""".replace("{hold}", ADVICE_HOLD).replace("{sell}", ADVICE_SELL)
 )
+
+HOLDING_CHECK_RUN_SQL = (
+    "SELECT account_id, code, input, passed, advice, failures FROM (" + HOLDING_CHECK_SQL + ")"
+)

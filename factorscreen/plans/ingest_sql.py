@@ -74,3 +74,22 @@ SELECT code, name, min(as_of) AS first_date, max(as_of) AS last_date, count(*) A
          - row_number() OVER (PARTITION BY code, name ORDER BY as_of) AS run
   FROM quote_daily
 ) GROUP BY code, name, run"""
+
+# Every income version against every balance version of one report; one
+# version per announcement date on each side, codes of six digits only.
+REPORT_STORE_MERGE_SQL = _CLEAN + """iv AS (
+  SELECT code, period_end, income_announced, revenue, net_profit FROM (
+    SELECT *, row_number() OVER (PARTITION BY code, period_end, income_announced
+                                 ORDER BY revenue DESC NULLS LAST, net_profit DESC NULLS LAST) AS rn
+    FROM income
+  ) WHERE rn = 1
+),
+bv AS (SELECT code, period_end, balance_announced, max(debt_ratio) AS debt_ratio FROM balance GROUP BY ALL)
+SELECT * FROM (
+  SELECT coalesce(i.code, b.code) AS code, coalesce(i.period_end, b.period_end) AS period_end,
+         i.income_announced, b.balance_announced, i.revenue, i.net_profit, b.debt_ratio
+  FROM iv i FULL JOIN bv b ON i.code = b.code AND i.period_end = b.period_end
+) WHERE regexp_full_match(code, '[0-9]{6}')"""
+
+# The maintained master after an upsert equals the cleaned master.
+MASTER_UPSERT_SQL = SECURITY_MASTER_SQL
