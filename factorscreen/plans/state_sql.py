@@ -258,3 +258,40 @@ SELECT portfolio_id, strategy, code, prior_name AS name, entry_date, entry_price
        price AS exit_price, {_PNL} AS pnl
 FROM reb WHERE action = 'removed'"""
 )
+
+
+def _two(x: str) -> str:
+    """Two decimals, half away from zero on the number's shortest decimal
+    text."""
+    return f"printf('%.2f', round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 10)), 2))"
+
+
+# One line per readable document, strategy and action of its rebalance
+# diff: items in list order joined by ', ', numbers missing as 0.
+_ITEM_NUM = "coalesce(" + _num("item->'{f}'") + ", 0.0)"
+REBALANCE_DIGEST_SQL = (
+    _DOCS
+    + f"""lists AS (
+  SELECT p.portfolio_id, p.saved_at, d.key AS strategy, a.action, d.value->a.action AS items
+  FROM parsed p, json_each(p.j->'diff') d, (VALUES ('added'), ('removed')) a(action)
+  WHERE p.readable AND json_type(p.j->'diff') = 'OBJECT' AND json_type(d.value) = 'OBJECT'
+    AND json_type(d.value->a.action) = 'ARRAY' AND json_array_length(d.value->a.action) > 0
+),
+items AS (
+  SELECT portfolio_id, saved_at, strategy, action,
+         unnest(CAST(items AS JSON[])) AS item, generate_subscripts(CAST(items AS JSON[]), 1) AS i
+  FROM lists
+),
+rendered AS (
+  SELECT portfolio_id, saved_at, strategy, action, i,
+    CASE WHEN json_type(item) = 'VARCHAR' THEN item->>'$'
+         WHEN json_type(item) <> 'OBJECT' THEN CAST(item AS VARCHAR)
+         WHEN action = 'added' THEN coalesce(item->>'name', 'null') || ' (入选价: ' || {_two(_ITEM_NUM.format(f="entry_price"))} || ')'
+         ELSE coalesce(item->>'name', 'null') || ' (入选价: ' || {_two(_ITEM_NUM.format(f="entry_price"))}
+              || ', 剔除价: ' || {_two(_ITEM_NUM.format(f="exit_price"))}
+              || ', 盈亏: ' || {_two(_ITEM_NUM.format(f="pnl") + " * 100")} || '%)' END AS text
+  FROM items
+)
+SELECT portfolio_id, saved_at, strategy, action, string_agg(text, ', ' ORDER BY i) AS line
+FROM rendered GROUP BY portfolio_id, saved_at, strategy, action"""
+)
