@@ -295,3 +295,34 @@ rendered AS (
 SELECT portfolio_id, saved_at, strategy, action, string_agg(text, ', ' ORDER BY i) AS line
 FROM rendered GROUP BY portfolio_id, saved_at, strategy, action"""
 )
+
+
+def _text(x: str) -> str:
+    return f"coalesce({_two(x)}, '')"
+
+
+# Display rows of the day's screen results with the return since entry of
+# portfolio 900000000.
+REPORT_TABLES_SQL = (
+    _REBALANCE
+    + f""", sr AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY strategy ORDER BY pb ASC NULLS LAST, ttm_yield DESC NULLS LAST, code)
+                 AS INTEGER) AS rank
+  FROM (
+    SELECT *, 'dividend' AS strategy FROM picks WHERE as_of = DATE '2024-12-31' AND is_dividend_pick
+    UNION ALL
+    SELECT *, 'growth' AS strategy FROM picks WHERE as_of = DATE '2024-12-31' AND is_growth_pick
+  )
+),
+mtm AS (
+  SELECT strategy, code,
+         CASE WHEN price IS NULL THEN NULL WHEN entry_price > 0 THEN (price / entry_price - 1) * 100 ELSE 0.0 END AS r
+  FROM reb WHERE action <> 'removed' AND portfolio_id = 900000000
+)
+SELECT sr.strategy, sr.rank, sr.code, sr.name, {_text("sr.pb")} AS pb, {_text("sr.ttm_yield")} AS ttm_yield,
+       {_text("sr.valuation")} AS valuation, {_text("sr.market_cap_100m")} AS market_cap_100m,
+       CASE WHEN m.r IS NULL THEN '' WHEN m.r > 0 THEN '+' || {_two("m.r")} || '%' ELSE {_two("m.r")} || '%' END
+         AS return_pct_text,
+       CASE WHEN m.r > 0 THEN 'gain' ELSE 'loss' END AS return_class
+FROM sr LEFT JOIN mtm m ON m.strategy = sr.strategy AND m.code = sr.code"""
+)
