@@ -499,3 +499,40 @@ falls AS (
 )
 SELECT curve AS strategy, fall AS max_drawdown_pct, peak_date, trough_date FROM falls WHERE rn = 1"""
 )
+
+
+def _ranked(dual: bool, clean: str = _CLEAN) -> str:
+    """Ranked picks of both screens on every run date, all factor columns."""
+    return (
+        clean
+        + _FACTORS
+        + _flags(dual)
+        + """,
+tagged AS (
+  SELECT *, 'dividend' AS strategy FROM picks WHERE is_dividend_pick
+  UNION ALL
+  SELECT *, 'growth' AS strategy FROM picks WHERE is_growth_pick
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY as_of, strategy
+                                  ORDER BY pb ASC NULLS LAST, ttm_yield DESC NULLS LAST, code) AS INTEGER) AS rank
+FROM tagged"""
+    )
+
+
+# Screen results of every run date with the continuous-growth switch on.
+SCREEN_HISTORY_BACKFILL_SQL = (
+    "SELECT as_of, strategy, rank, code, name, pb, ttm_yield FROM (" + _ranked(True) + ")"
+)
+
+# One day's screen results (switch on) from what was known that day: quotes
+# fetched on a later day are left out.
+_CLEAN_KNOWN_BY_DAY = _CLEAN.replace(
+    "FROM quote_snapshots)",
+    "FROM quote_snapshots WHERE CAST(fetched_at AS DATE) <= DATE '2024-12-31')",
+    1,
+)
+DAILY_SCREEN_RUN_SQL = (
+    "SELECT as_of, strategy, rank, code, name, pb, ttm_yield, valuation, profit_cagr, revenue_cagr FROM ("
+    + _ranked(True, _CLEAN_KNOWN_BY_DAY)
+    + ") WHERE as_of = DATE '2024-12-31'"
+)
