@@ -88,3 +88,49 @@ FROM verdicts""".replace("{hold}", ADVICE_HOLD).replace("{sell}", ADVICE_SELL)
 HOLDING_CHECK_RUN_SQL = (
     "SELECT account_id, code, input, passed, advice, failures FROM (" + HOLDING_CHECK_SQL + ")"
 )
+
+# Each submitted list checked as of the latest trading day on or before its
+# submission day: factors are evaluated on exactly those days and tokens are
+# resolved within one list.  A list submitted more than once keeps the
+# verdict of its latest day per code (a pass over a fail on the same day).
+_RUN_DATES = """run_dates AS (
+  SELECT DISTINCT trade_date AS as_of FROM trading_days
+  WHERE trade_date BETWEEN DATE '2021-01-04' AND DATE '2024-12-31'
+),"""
+_LIST_DATES = """list_days AS (
+  SELECT h.account_id, h.seq, h.raw,
+         (SELECT max(t.trade_date) FROM trading_days t WHERE t.trade_date <= CAST(h.submitted_at AS DATE)) AS as_of
+  FROM (SELECT DISTINCT account_id, seq, submitted_at, raw FROM holding_lists) h
+),
+run_dates AS (SELECT DISTINCT as_of FROM list_days WHERE as_of IS NOT NULL),"""
+HOLDING_CHECK_STREAM_SQL = (
+    _CHECKS.replace(_RUN_DATES, _LIST_DATES, 1)
+    + r""",
+list_tokens AS (
+  SELECT account_id, seq, as_of, CAST(generate_subscripts(tokens, 1) AS INTEGER) AS position, unnest(tokens) AS token
+  FROM (
+    SELECT account_id, seq, as_of,
+           list_filter(list_transform(string_split(raw, ','), lambda x:
+                       regexp_replace(x, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g')), lambda x: x <> '') AS tokens
+    FROM (SELECT DISTINCT account_id, seq, as_of, raw FROM list_days WHERE as_of IS NOT NULL AND raw IS NOT NULL)
+  )
+),
+list_matched AS (
+  SELECT t.account_id, t.seq, t.as_of, t.position, count(DISTINCT m.code) AS n, min(m.code) AS code
+  FROM (SELECT *, regexp_replace(token, '[^0-9]', '', 'g') AS digits FROM list_tokens) t
+  LEFT JOIN master m ON CASE WHEN length(t.digits) = 6 THEN m.code = t.digits ELSE m.name = t.token END
+  GROUP BY t.account_id, t.seq, t.as_of, t.position, t.token
+),
+list_codes AS (SELECT DISTINCT account_id, seq, as_of, code FROM list_matched WHERE n = 1),
+failed AS (SELECT as_of, code, count(*) AS n_failed FROM checks WHERE NOT ok GROUP BY as_of, code),
+verdicts AS (
+  SELECT r.account_id, r.seq, r.code, r.as_of, f.code IS NOT NULL AND coalesce(v.n_failed, 0) = 0 AS passed
+  FROM list_codes r
+  LEFT JOIN factors f ON f.as_of = r.as_of AND f.code = r.code
+  LEFT JOIN failed v ON v.as_of = r.as_of AND v.code = r.code
+)
+SELECT account_id, seq, code, as_of, passed, CASE WHEN passed THEN '{hold}' ELSE '{sell}' END AS advice FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, seq, code ORDER BY as_of DESC, passed DESC) AS rn FROM verdicts
+) WHERE rn = 1""".replace("{hold}", ADVICE_HOLD).replace("{sell}", ADVICE_SELL)
+)
+assert _RUN_DATES in _CHECKS
