@@ -536,3 +536,29 @@ DAILY_SCREEN_RUN_SQL = (
     + _ranked(True, _CLEAN_KNOWN_BY_DAY)
     + ") WHERE as_of = DATE '2024-12-31'"
 )
+
+# Manifest of each run date of the scheduled run (switch on): candidate
+# periods as YYYYMMDD text, newest first; every threshold as compact JSON
+# text, nulls kept; stage counts.
+RUN_EXPORT_SQL = (
+    _CLEAN
+    + _FACTORS
+    + _flags(True)
+    + """,
+counts AS (
+  SELECT as_of, count(*) AS quote_stage, count(*) FILTER (WHERE is_dividend_pick) AS dividend_final,
+         count(*) FILTER (WHERE is_growth_pick) AS growth_final
+  FROM picks GROUP BY as_of
+),
+periods AS (SELECT as_of, list(strftime(period_end, '%Y%m%d') ORDER BY i) AS candidate_report_dates FROM qp GROUP BY as_of)
+SELECT r.as_of, 'screen_all' AS mode, 'latest_disclosed_as_of_quote_date' AS financial_selection_mode,
+       p.candidate_report_dates, CAST(NULL AS VARCHAR) AS report_date,
+       CAST(json_object(
+         'valuation_formula_max', 10.0::DOUBLE, 'dividend_yield_min', 3.0::DOUBLE, 'market_cap_min_yi', 100.0::DOUBLE,
+         'avg_net_profit_margin_min', 10.0::DOUBLE, 'require_continuous_growth', true,
+         'profit_cagr_min', 5.0::DOUBLE, 'growth_profit_cagr_min', 20.0::DOUBLE, 'growth_revenue_cagr_min', 20.0::DOUBLE,
+         'growth_roe_min', 10.0::DOUBLE, 'debt_ratio_max', 50.0::DOUBLE, 'report_date', NULL) AS VARCHAR) AS thresholds,
+       coalesce(c.quote_stage, 0) AS quote_stage, coalesce(c.dividend_final, 0) AS dividend_final,
+       coalesce(c.growth_final, 0) AS growth_final
+FROM run_dates r LEFT JOIN periods p USING (as_of) LEFT JOIN counts c USING (as_of)"""
+)
