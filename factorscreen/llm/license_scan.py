@@ -8,14 +8,14 @@ shingles that the text really holds is counted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorscreen.llm.batches import ROW, map_texts
-from factorscreen.llm.shingles import LETTERS, mixed, shingle_hashes, word_hashes
+from factorscreen.llm.shingles import LETTERS, shingle_hashes, word_hashes
 
 #: Short notices by which texts name their licence.
 TEMPLATES = {
@@ -38,24 +38,27 @@ SIMILARITY = 0.8
 #: A window that shares 80 % of its shingles with a template's agrees in one of
 #: eight bands of two hashes with probability 1 - (1 - 0.64) ** 8 = 0.9997.
 BANDS, ROWS = 8, 2
+ODD = np.uint64(0xD6E8FEB86659FD93)
 #: Words by which a match may be shifted inside of a text.
 SLACK = 4
 
 
-def signatures(shingles: np.ndarray, window: int) -> list[np.ndarray]:
-    """Band keys of the window of ``window`` shingles (a power of two) that starts at each place."""
-    bands = []
+def signatures(shingles: np.ndarray, windows: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``(band, window, keys)``: the band's key of the window of so many shingles
+    that starts at each place; ``windows`` are ascending powers of two."""
     for band in range(BANDS):
-        key = np.zeros(max(0, len(shingles) - window + 1), np.uint64)
+        keys = {w: np.zeros(max(0, len(shingles) - w + 1), np.uint64) for w in windows}
         for row in range(ROWS):
-            low = mixed(shingles + np.uint64(0x9E3779B97F4A7C15 * (1 + band * ROWS + row) % (1 << 64)))
-            size = 1
-            while size < window:
-                low = np.minimum(low[:-size], low[size:])
-                size *= 2
-            key = key * np.uint64(31) + low
-        bands.append(key)
-    return bands
+            salt = np.uint64(0x9E3779B97F4A7C15 * (1 + band * ROWS + row) % (1 << 64))
+            low, size = (shingles ^ salt) * ODD, 1
+            low ^= low >> np.uint64(31)
+            for window in windows:
+                while size < window:
+                    low = np.minimum(low[:-size], low[size:])
+                    size *= 2
+                keys[window] = keys[window] * np.uint64(31) + low
+        for window in windows:
+            yield band, window, keys[window]
 
 
 class Templates:
@@ -64,37 +67,47 @@ class Templates:
     def __init__(self, templates: Mapping[str, str]):
         self.names = list(templates)
         self.shingles = [shingle_hashes(word_hashes(t.encode(), LETTERS), SHINGLE_WORDS) for t in templates.values()]
-        found: dict[int, dict[tuple[int, int], list[tuple[int, int]]]] = {}
-        for i, own in enumerate(self.shingles):
-            if len(own):
-                index = found.setdefault(1 << (len(own).bit_length() - 1), {})
-                for band, keys in enumerate(signatures(own, 1 << (len(own).bit_length() - 1))):
-                    for at, key in enumerate(keys.tolist()):
-                        index.setdefault((band, key), []).append((i, at))
-        self.windows = {
-            window: (index, [np.array(sorted(k for b, k in index if b == band), np.uint64) for band in range(BANDS)])
-            for window, index in found.items()
-        }
-
-    def search(self, text: bytes) -> list[tuple[str, int, int, float]]:
-        """``(template, first word, word behind, containment)`` of each notice found."""
-        shingles = shingle_hashes(word_hashes(text, LETTERS), SHINGLE_WORDS)
-        starts: set[tuple[int, int]] = set()
-        for window, (index, keys) in self.windows.items():
-            for band, found in enumerate(signatures(shingles, window)):
-                known = keys[band]
-                near = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                for at in np.flatnonzero(known[near] == found).tolist():
-                    starts.update((i, at - offset) for i, offset in index[band, int(found[at])])
-        matches = []
-        for i, start in sorted(starts):
-            own = self.shingles[i]
-            first, behind = max(0, start - SLACK), max(0, start + len(own) + SLACK)
-            share = float(np.isin(own, shingles[first:behind]).mean())
+        #: By window size and band: sorted keys, and the template windows that have each.
+        self.index: dict[tuple[int, int], tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = {}
+        sizes = [1 << (len(own).bit_length() - 1) if len(own) else 0 for own in self.shingles]
+        self.windows = sorted(set(sizes) - {0})
+        held: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = {}
+        for i, (own, size) in enumerate(zip(self.shingles, sizes)):
+            for band, window, keys in signatures(own, [size] if size else []):
+                for at, key in enumerate(keys.tolist()):
+                    held.setdefault((window, band), {}).setdefault(key, []).append((i, at))
+        self.index = {k: (np.array(sorted(v), np.uint64), v) for k, v in held.items()}
+
+    def search(self, texts: list[bytes]) -> list[tuple[int, str, int, int, float]]:
+        """``(text, template, first word, word behind, containment)`` of each notice found.
+
+        All texts are searched as one row of shingles; matches are then
+        verified within their own text.
+        """
+        parts = [shingle_hashes(word_hashes(text, LETTERS), SHINGLE_WORDS) for text in texts]
+        bounds = np.cumsum([0, *map(len, parts)])
+        shingles = np.concatenate(parts)
+        starts: set[tuple[int, int, int]] = set()
+        for band, window, found in signatures(shingles, self.windows):
+            known, held = self.index[window, band]
+            near = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            at = np.flatnonzero(known[near] == found)
+            of = np.searchsorted(bounds, at, side="right") - 1
+            for place, text in zip(at.tolist(), of.tolist()):
+                starts.update((text, i, place - offset) for i, offset in held[int(found[place])])
+        matches: list[tuple[int, str, int, int, float]] = []
+        for text, i, start in sorted(starts):
+            own, (low, high) = self.shingles[i], bounds[text : text + 2].tolist()
+            near = max(low, start - SLACK)
+            around = shingles[near : min(high, max(0, start + len(own) + SLACK))]
+            share = float(np.isin(own, around).mean())
             if share >= SIMILARITY:
-                match = (self.names[i], max(0, start), start + len(own) + SHINGLE_WORDS - 1, share)
-                if matches and matches[-1][0] == match[0] and match[1] < matches[-1][2]:
-                    matches[-1] = max(matches[-1], match, key=lambda m: m[3])
+                hit = int(np.isin(around, own).argmax())
+                start = near + hit - int((own == around[hit]).argmax())
+                first = max(0, start - low)
+                match = (text, self.names[i], first, start - low + len(own) + SHINGLE_WORDS - 1, share)
+                if matches and matches[-1][:2] == match[:2] and first < matches[-1][3]:
+                    matches[-1] = max(matches[-1], match, key=lambda m: m[4])
                 else:
                     matches.append(match)
         return matches
@@ -116,7 +129,7 @@ def find_licenses(
         index = Templates(templates)
 
         def score(texts: list[bytes]) -> dict[str, list]:
-            rows = [(i, *match) for i, text in enumerate(texts) for match in index.search(text)]
+            rows = index.search(texts)
             row, name, first, behind, share = map(list, zip(*rows)) if rows else ([], [], [], [], [])
             return {
                 ROW: row,

@@ -77,14 +77,12 @@ class Sparse:
         return self._times(self.backward, dense)
 
 
-def _mean_rows(lists: list[dict[int, float]], width: int, neutral: float = 0.0) -> Sparse:
+def _mean_rows(rows: list[tuple[np.ndarray, np.ndarray]], width: int, neutral: float = 0.0) -> Sparse:
     """Rows that average the given columns by their weights, and ``neutral`` columns of zero."""
-    sizes = [len(x) for x in lists]
-    rows = np.repeat(np.arange(len(lists)), sizes)
-    columns = np.fromiter(chain.from_iterable(lists), np.int64, sum(sizes))
-    counts = np.fromiter(chain.from_iterable(x.values() for x in lists), np.float64, sum(sizes))
-    totals = np.bincount(rows, counts, len(lists)) + neutral
-    return Sparse(rows, columns, counts / totals[rows], (len(lists), width))
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(columns) for columns, _ in rows])
+    columns, weights = (np.concatenate([x[i] for x in rows]) for i in range(2))
+    totals = np.bincount(row, weights, len(rows)) + neutral
+    return Sparse(row, columns, weights / totals[row], (len(rows), width))
 
 
 @dataclass
@@ -99,11 +97,21 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     """Fit embeddings and softmax to labelled texts by Adam over all of them."""
     if not len(texts) or toxic.all() or not toxic.any():
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if len(texts) and toxic.all() else -20.0)
-    bags = [Counter(words_of(text)) for text in texts]
-    spread = Counter(chain.from_iterable(bags))
-    number = {w: i for i, w in enumerate(w for w, n in spread.items() if n > 1)}  # others tell the classes apart by chance
-    in_texts = _mean_rows([{number[w]: n**0.5 for w, n in bag.items() if w in number} for bag in bags], len(number), NEUTRAL)
-    in_words = _mean_rows([Counter(grams(w)) for w in number], BUCKETS)
+    seen: dict[bytes, int] = {}
+    bags = []
+    for text in texts:
+        bag = Counter(words_of(text))
+        ids = np.fromiter((seen.setdefault(w, len(seen)) for w in bag), np.int32, len(bag))
+        bags.append((ids, np.sqrt(np.fromiter(bag.values(), np.float32, len(bag)))))
+    # Rare words tell the classes apart by chance.
+    spread = np.bincount(np.concatenate([ids for ids, _ in bags]), minlength=len(seen)) >= MIN_TEXTS
+    number = np.cumsum(spread, dtype=np.int32) - 1
+    words = [w for w, known in zip(seen, spread) if known]
+    bags = [(number[ids[spread[ids]]], weights[spread[ids]]) for ids, weights in bags]
+    in_texts = _mean_rows(bags, len(words), NEUTRAL)
+    found = [np.array(grams(w), np.int32) for w in words]
+    in_words = _mean_rows([(x, np.ones(len(x), np.float32)) for x in found], BUCKETS)
+    del seen, words, found, bags
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32)
     softmax = rng.normal(0, 0.1, (SIZE + 1, 2)).astype(np.float32)
