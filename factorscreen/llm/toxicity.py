@@ -77,8 +77,8 @@ class Sparse:
         return self._times(self.backward, dense)
 
 
-def _mean_rows(rows: list[tuple[np.ndarray, np.ndarray]], width: int, neutral: float = 0.0) -> Sparse:
-    """Rows that average the given columns by their weights, and ``neutral`` columns of zero."""
+def _mean_rows(rows: list[tuple[np.ndarray, np.ndarray]], width: int, neutral: np.ndarray | float = 0.0) -> Sparse:
+    """Rows that average the given columns by their weights, and zeros of weight ``neutral``."""
     row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(columns) for columns, _ in rows])
     columns, weights = (np.concatenate([x[i] for x in rows]) for i in range(2))
     totals = np.bincount(row, weights, len(rows)) + neutral
@@ -107,8 +107,10 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     spread = np.bincount(np.concatenate([ids for ids, _ in bags]), minlength=len(seen)) >= MIN_TEXTS
     number = np.cumsum(spread, dtype=np.int32) - 1
     words = [w for w, known in zip(seen, spread) if known]
+    # Words left out still count in the mean, as they do when texts are scored.
+    silent = np.array([NEUTRAL + weights[~spread[ids]].sum() for ids, weights in bags])
     bags = [(number[ids[spread[ids]]], weights[spread[ids]]) for ids, weights in bags]
-    in_texts = _mean_rows(bags, len(words), NEUTRAL)
+    in_texts = _mean_rows(bags, len(words), silent)
     found = [np.array(grams(w), np.int32) for w in words]
     in_words = _mean_rows([(x, np.ones(len(x), np.float32)) for x in found], BUCKETS)
     del seen, words, found, bags

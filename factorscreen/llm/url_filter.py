@@ -82,7 +82,7 @@ class Names:
 
     def score(self, address: str) -> float:
         """Log-odds that a host and path should be blocked; above 0 they are."""
-        return sum(self.odds.get(w, 0.0) for run in WORDS.findall(address.lower()) for w in self.split(run))
+        return sum((self.odds.get(w, 0.0) for run in WORDS.findall(address.lower()) for w in self.split(run)), 0.0)
 
 
 def judge_urls(
