@@ -42,11 +42,8 @@ ADVICE_HOLD = "继续持有"
 ADVICE_SELL = "卖出提醒"
 
 # Reasons attached to holding tokens that do not resolve to one stock.
-REASON_UNRESOLVED = "未找到精确匹配的股票代码或简称"
-REASON_AMBIGUOUS = "匹配到多个同名股票，请改用6位股票代码"
-
-# Text that saved documents use for an unknown entry date.
-UNKNOWN_DATE_TEXT = "未知"
+REASON_UNRESOLVED = "无法识别：没有代码或名称与之相同的股票"
+REASON_AMBIGUOUS = "名称不唯一：请输入股票代码"
 
 STRATEGIES = ("dividend", "growth")
 

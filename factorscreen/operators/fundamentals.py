@@ -40,13 +40,14 @@ def annual_periods(dates: DataFrame, lookback: int = 8) -> DataFrame:
 
 
 def disclosed_reports(income: DataFrame, dates: DataFrame, lookback: int = 4) -> DataFrame:
-    """Income versions of the last quarters already announced on each date."""
+    """Income versions of the last quarters already announced on each date.
+    Versions that differ in any column of the report stay apart."""
     periods = bounded_broadcast(quarter_periods(dates, lookback).select("as_of", "period_end"))
     return (
-        income.join(periods, "period_end")
+        income.distinct()
+        .join(periods, "period_end")
         .where(F.col("income_announced").isNotNull() & (F.col("income_announced") <= F.col("as_of")))
         .select("as_of", "code", "period_end", "income_announced", "revenue", "net_profit")
-        .distinct()
     )
 
 
@@ -64,13 +65,15 @@ _PAIR_INCOME = (
 )
 
 
-def version_pairs(income: DataFrame, balance: DataFrame) -> DataFrame:
+def version_pairs(income: DataFrame, balance: DataFrame, every_balance: bool = False) -> DataFrame:
     """Every announced income version paired with every announced balance
     version of the same ``(code, period_end)``, with the day the pair becomes
     visible.  This pairs only restatements of one report, so a group holds a
-    handful of rows whatever the data size."""
+    handful of rows whatever the data size.  Of balance versions announced the
+    same day only the largest debt ratio is paired, unless ``every_balance``."""
     inc = income.where(F.col("income_announced").isNotNull()).select(*_PAIR_INCOME).distinct()
-    bal = balance_versions(balance.where(F.col("balance_announced").isNotNull()))
+    bal = balance.where(F.col("balance_announced").isNotNull())
+    bal = bal.distinct() if every_balance else balance_versions(bal)
     return inc.join(bal, ["code", "period_end"]).withColumn(
         "visible_from", F.greatest("income_announced", "balance_announced")
     )
@@ -81,7 +84,7 @@ def statement_pairs(income: DataFrame, balance: DataFrame, dates: DataFrame, loo
     the run date."""
     periods = bounded_broadcast(quarter_periods(dates, lookback).select("as_of", "period_end"))
     return (
-        version_pairs(income, balance)
+        version_pairs(income, balance, every_balance=True)
         .join(periods, "period_end")
         .where(F.col("visible_from") <= F.col("as_of"))
         .select(
@@ -94,7 +97,6 @@ def statement_pairs(income: DataFrame, balance: DataFrame, dates: DataFrame, loo
             "net_profit",
             "debt_ratio",
         )
-        .distinct()
     )
 
 

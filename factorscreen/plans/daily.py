@@ -9,6 +9,7 @@ date (see ``TableStore``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +75,11 @@ def _prior_positions(store: TableStore, m: MarketData, as_of: dt.date) -> tuple[
     newest readable saved document."""
     portfolios, doc_positions, _ = prior_state(m)
     if store.exists("daily_positions"):
-        earlier = store.read("daily_positions", "as_of date").where(F.col("as_of") < F.lit(as_of))
-        last = earlier.agg(F.max("as_of").alias("as_of"))
-        rows = earlier.join(last, "as_of", "left_semi")
-        if rows.limit(1).count() > 0:
-            return portfolios, rows.select(*POSITION_COLUMNS)
+        runs = store.committed_runs("daily_positions", "as_of date")
+        last = runs.where(F.col("as_of") < F.lit(as_of)).agg(F.max("as_of")).first()[0]
+        if last is not None:  # a run that ended without positions counts too
+            held = store.read("daily_positions", "as_of date").where(F.col("as_of") == F.lit(last))
+            return portfolios, held.select(*POSITION_COLUMNS)
     return portfolios, doc_positions.select(*POSITION_COLUMNS)
 
 
@@ -90,11 +91,11 @@ def daily_screen_run(
     store: TableStore | None = None,
 ) -> DataFrame:
     """The whole daily job for one trading day: ingest, factors, both
-    screens and the rebalance.  Only data known on ``as_of`` is used: quotes
-    fetched later, reports announced later and dividends effective later
-    cannot change the result.  A non-trading day does nothing."""
+    screens and the rebalance.  Only data known on ``as_of`` is used: reports
+    announced later and dividends effective later cannot change the result;
+    a late re-fetch of the day's own quotes corrects it.  A non-trading day does nothing."""
     store = store or TableStore.for_source(spark, data_dir)
-    m = market(spark, data_dir, as_of, as_of, config, fetched_by=as_of)
+    m = market(spark, data_dir, as_of, as_of, config)
     day = spark.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
     if not is_trading_day(m, as_of):
         return spark.createDataFrame([], "as_of date").select(
@@ -136,13 +137,17 @@ def daily_screen_run(
 
 def _unwritten_years(store: TableStore, table: str, dates: DataFrame) -> list[int]:
     """Calendar years that still hold run dates without a committed run."""
-    todo = dates
-    if store.exists(table):
-        done = store.committed_runs(table, "as_of date").select("as_of").distinct()
-        todo = dates.join(done, "as_of", "left_anti")
+    todo = _missing_dates(store, table, dates)
     return sorted(r[0] for r in todo.select(F.year("as_of")).distinct().collect())
 
 
+def _missing_dates(store: TableStore, table: str, dates: DataFrame) -> DataFrame:
+    """Run dates without a committed run."""
+    if not store.exists(table):
+        return dates
+    return dates.join(store.committed_runs(table, "as_of date").select("as_of").distinct(), "as_of", "left_anti")
+
+
 def screen_history_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -153,16 +158,18 @@ def screen_history_backfill(
 ) -> DataFrame:
     """Screen results of every trading day of the history, written by
     ``as_of`` one calendar year per commit.  A restart after a stop resumes
-    at the first year without a committed run; each year is one job over
-    all its dates, not a loop over days."""
+    at the first date without a committed run; each year is one job over
+    its open dates, not a loop over days.  Every configuration has a table of
+    its own."""
     store = store or TableStore.for_source(spark, data_dir)
-    table = f"history_results_{start:%Y%m%d}_{end:%Y%m%d}"
+    rules = hashlib.sha1(repr(config).encode()).hexdigest()[:8]
+    table = f"history_results_{start:%Y%m%d}_{end:%Y%m%d}_{rules}"
     m = market(spark, data_dir, start, end, config)
     dates = m.dates()
     for year in _unwritten_years(store, table, dates):
         lo, hi = max(start, dt.date(year, 1, 1)), min(end, dt.date(year, 12, 31))
         part = market(spark, data_dir, lo, hi, config)
-        part_dates = part.dates()
+        part_dates = _missing_dates(store, table, part.dates())
         results = screens.screen_results(part.factors(config, part_dates), config)
         store.save(results, table, scope_values=part_dates)
     return store.read(table, "as_of date").select("as_of", "strategy", "rank", "code", "name", "pb", "ttm_yield")

@@ -54,6 +54,11 @@ def quote_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return qt.normalize_quotes(read_raw(spark, data_dir, "quote_snapshots"))
 
 
+def quote_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per quoted stock of every landed response of the quote feed."""
+    return qt.flatten_quote_payloads(read_raw(spark, data_dir, "quote_payloads"))
+
+
 def quote_daily(
     spark: SparkSession,
     data_dir: str,
@@ -105,8 +110,9 @@ REPORT_STORE_KEY = ("code", "period_end", "income_announced", "balance_announced
 def report_store_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge landed report versions into the point-in-time report store.
 
-    The new snapshot is the union of the stored rows and the incoming ones,
-    one row per key, so merging the same input again leaves the same store.
+    The incoming rows of a report (``code, period_end``) replace all stored ones,
+    so a balance sheet that arrives late completes its row, a correction wins
+    over the old figure, and merging the same input again changes nothing.
     Rows whose code is not six digits are set aside.
     """
     store = store or TableStore.for_source(spark, data_dir)
@@ -116,13 +122,10 @@ def report_store_merge(spark: SparkSession, data_dir: str, store: TableStore | N
     table = "report_store"
     rows = incoming
     if store.exists(table):
-        rows = store.read(table).unionByName(incoming)
-    one_per_key = rows.groupBy(*REPORT_STORE_KEY).agg(
-        F.max(F.struct("revenue", "net_profit", "debt_ratio")).alias("v")
-    )
-    merged = one_per_key.select(*REPORT_STORE_KEY, "v.revenue", "v.net_profit", "v.debt_ratio")
+        reports = incoming.select("code", "period_end").distinct()
+        rows = store.read(table).join(reports, ["code", "period_end"], "left_anti").unionByName(incoming)
     store.save(rejected, "report_store_quarantine")
-    store.save(merged, table, partition_by=("period_end",))
+    store.save(rows, table, partition_by=("period_end",))
     return store.read(table).select(*REPORT_STORE_KEY, "revenue", "net_profit", "debt_ratio")
 
 

@@ -328,16 +328,16 @@ QUOTE_TABLE_SQL = _ALL + "SELECT as_of, code, name, price, pe, pb, market_cap_10
 # Every visible version on every candidate period, exact repeats once.
 DISCLOSED_REPORTS_SQL = (
     _ALL
-    + "SELECT DISTINCT qp.as_of, i.code, i.period_end, i.income_announced, i.revenue, i.net_profit "
-    "FROM income i JOIN qp USING (period_end) "
+    + "SELECT qp.as_of, i.code, i.period_end, i.income_announced, i.revenue, i.net_profit "
+    "FROM (SELECT DISTINCT * FROM income) i JOIN qp USING (period_end) "
     "WHERE i.income_announced IS NOT NULL AND i.income_announced <= qp.as_of"
 )
 
 STATEMENT_PAIRS_SQL = (
     _ALL
-    + "SELECT DISTINCT qp.as_of, i.code, i.period_end, i.income_announced, b.balance_announced, i.revenue, "
+    + "SELECT qp.as_of, i.code, i.period_end, i.income_announced, b.balance_announced, i.revenue, "
     "i.net_profit, b.debt_ratio "
-    "FROM income i JOIN balance b USING (code, period_end) JOIN qp USING (period_end) "
+    "FROM (SELECT DISTINCT * FROM income) i JOIN (SELECT DISTINCT * FROM balance) b USING (code, period_end) JOIN qp USING (period_end) "
     "WHERE i.income_announced <= qp.as_of AND b.balance_announced <= qp.as_of"
 )
 

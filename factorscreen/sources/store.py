@@ -55,6 +55,11 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder was never written."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class TableStore:
     """Tables under ``root``; see the module documentation."""
 
@@ -66,7 +71,8 @@ class TableStore:
     def for_source(cls, spark: SparkSession, data_dir: str) -> "TableStore":
         """The store of the jobs reading ``data_dir``: a folder of the shared
         directory named after the source, so sources never mix."""
-        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+        tag = hashlib.sha1(place.encode()).hexdigest()[:12]
         return cls(spark, f"{shared_dir(spark)}/factorscreen/{STORE_LAYOUT}/{tag}")
 
     def path(self, table: str) -> str:
@@ -91,11 +97,9 @@ class TableStore:
         # value rather than one more level under each of them.
         cols = ["run_id", *self._value_columns(scope, partition_by)]
         if len(cols) > 1:
-            # One writer task per partition value, so a date gets one file
-            # instead of one per task.  An explicit count keeps adaptive
-            # execution from folding a small result into one writer task.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartition(n, *cols[1:])
+            # Rows of a partition value meet in one writer task, so a date gets
+            # few files; adaptive execution splits values that are too large.
+            df = df.hint("rebalance", *cols[1:])
         writer = df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(*cols).format(fmt)
         if fmt == "json":
             writer = writer.option("ignoreNullFields", "false").option("encoding", "UTF-8")
@@ -178,9 +182,10 @@ class TableStore:
         if current:
             try:
                 data = reader.load(f"{self.path(table)}/run_id={{{','.join(current)}}}")
-            except AnalysisException:
+            except AnalysisException as error:
                 # Committed runs that wrote no rows leave no folder.
-                data = None
+                if not _is_missing(error):
+                    raise
         if data is None:
             if newest is None or not newest[0]:
                 raise FileNotFoundError(f"table {table} has no readable committed run")
@@ -191,5 +196,7 @@ class TableStore:
         try:
             self.committed_runs(table).limit(1).count()
             return True
-        except Exception:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return False

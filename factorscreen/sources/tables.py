@@ -13,6 +13,7 @@ RAW_TABLES = (
     "trading_days",
     "securities",
     "quote_snapshots",
+    "quote_payloads",
     "income_reports",
     "balance_reports",
     "dividend_events",

@@ -1,17 +1,17 @@
 """Positions and trades kept current as daily quote snapshots arrive.
 
 Each batch lands its quotes, then applies, in date order, every trading day
-after the last committed one up to the newest day it brought: one job screens
-all those days and extends the open holding spells across them.  The state
-carried between batches is the set of open spells on the last applied day.
-The manifest of the applied days is written last, after positions and
-trades, so an interrupted batch is simply applied again.  Quotes of a day
-that is already applied are set aside.
+that is complete: one job screens those days and extends the open holding
+spells across them.  Positions are written per day, so late quotes of an
+applied day start again from the day before it.  The manifest of the applied
+days is written last, after positions and trades, so an interrupted batch is
+simply applied again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from factorscreen.plans.inputs import market
 from factorscreen.sources.quotes import QUOTE_COLUMNS
 from factorscreen.sources.store import TableStore
 from factorscreen.sources.tables import table_path
-from factorscreen.streaming.common import batch_scope, file_stream, run_available, stream_checkpoint
+from factorscreen.streaming.common import file_stream, run_available, stream_checkpoint
 from factorscreen.streaming.quotes import upsert_daily_quotes
 
 SPELL_COLUMNS = ("strategy", "code", "entry_date", "entry_price", "exit_date", "exit_price", "pnl")
@@ -82,61 +82,68 @@ def portfolio_stream(
 ) -> DataFrame:
     """Read the quote feed as a stream and keep positions and trades up to
     date.  Returns closed trades and open positions over everything read so
-    far; it equals the batch position history of the same run dates."""
+    far; it equals the batch position history of the same run dates.
+
+    A run date is applied once quotes of a later one have arrived, or at the
+    end of what has landed.  Late quotes of an applied date apply it again,
+    and every date after it."""
     store = store or TableStore.for_source(spark, data_dir)
     source = source_path or table_path(data_dir, "quote_snapshots")
-    tag = f"{start:%Y%m%d}_{end:%Y%m%d}"
+    tag = f"{start:%Y%m%d}_{end:%Y%m%d}_{hashlib.sha1(repr(config).encode()).hexdigest()[:8]}"
     quotes_table = f"pstream_quotes_{tag}"
     positions_table = f"pstream_positions_{tag}"
     trades_table = f"pstream_trades_{tag}"
     manifest_table = f"pstream_manifest_{tag}"
     m = market(spark, data_dir, start, end, config)
-    calendar = m.calendar.persist()
 
-    def last_applied() -> dt.date | None:
-        if not store.exists(manifest_table):
+    def newest(table: str, before: dt.date | None = None) -> dt.date | None:
+        """Newest date written to ``table``, or the newest before a date."""
+        if not store.exists(table):
             return None
-        return store.read(manifest_table, "as_of date").agg(F.max("as_of")).first()[0]
+        dates = store.committed_runs(table, "as_of date")
+        if before is not None:
+            dates = dates.where(F.col("as_of") < F.lit(before))
+        return dates.agg(F.max("as_of")).first()[0]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = last_applied()
-        rows = batch.where(F.col("as_of").between(F.lit(start), F.lit(end)))
-        if last is not None:
-            stale = rows.where(F.col("as_of") <= F.lit(last))
-            store.save(
-                stale.withColumn("reason", F.lit("date already applied")).withColumn("batch_id", F.lit(batch_id)),
-                f"pstream_rejected_{tag}",
-                scope_values=batch_scope(spark, batch_id),
-            )
-            rows = rows.where(F.col("as_of") > F.lit(last))
-        touched = upsert_daily_quotes(store, quotes_table, rows, calendar, batch_id, f"pstream_quarantine_{tag}")
-        newest = touched.agg(F.max("as_of")).first()[0]
-        touched.unpersist()
-        if newest is None:
-            return
-        lo = (last + dt.timedelta(days=1)) if last is not None else start
-        days = m.dates(lo, newest).persist()
+    def run_days(first: dt.date, until: dt.date, batch_id: int) -> None:
+        """Apply the run dates from ``first`` to ``until`` on top of the positions before them."""
+        last = newest(manifest_table, first)
+        days = m.dates(last + dt.timedelta(days=1) if last else start, until).persist()
         quotes = store.read(quotes_table, "as_of date").select(*QUOTE_COLUMNS)
         factors = factor_table(m.master, quotes, m.income, m.balance, m.dividends, days, config)
         picks = screens.screen_picks(factors, config).select("as_of", "strategy", "code")
-        open_spells = None
-        if last is not None and store.exists(positions_table):
-            open_spells = store.read(positions_table, "as_of date").where(F.col("as_of") == F.lit(last))
-        spells = extend_spells(picks, days, quotes, open_spells, last).persist()
+        held = None
+        if last is not None:
+            held = store.read(positions_table, "as_of date").where(F.col("as_of") == F.lit(last))
+        spells = extend_spells(picks, days, quotes, held, last).persist()
         exits = days.select(F.col("as_of").alias("exit_date"))
         store.save(spells.where(F.col("exit_date").isNotNull()), trades_table, scope_values=exits)
-        day = spark.range(1).select(F.lit(newest).cast("date").alias("as_of"))
-        store.save(
-            spells.where(F.col("exit_date").isNull()).withColumn("as_of", F.lit(newest).cast("date")),
-            positions_table,
-            scope_values=day,
-        )
+        # The calendar bounds the run dates, so they can meet every spell.
+        holding = (F.col("entry_date") <= F.col("as_of")) & (F.col("exit_date").isNull() | (F.col("exit_date") > F.col("as_of")))
+        positions = spells.join(F.broadcast(days), holding).select("as_of", "strategy", "code", "entry_date", "entry_price")
+        store.save(positions, positions_table, scope_values=days)
         store.save(days.withColumn("batch_id", F.lit(batch_id).cast("bigint")), manifest_table, scope_values=days)
         spells.unpersist()
         days.unpersist()
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("as_of").between(F.lit(start), F.lit(end)))
+        touched = upsert_daily_quotes(store, quotes_table, rows, m.calendar, batch_id, f"pstream_quarantine_{tag}")
+        first = touched.agg(F.min("as_of")).first()[0]
+        touched.unpersist()
+        complete = newest(quotes_table, newest(quotes_table))
+        if first is not None and complete is not None and first <= complete:
+            run_days(first, complete, batch_id)
+        # A date applied earlier whose own quotes have just changed.
+        last = newest(manifest_table)
+        if first is not None and last is not None and complete is not None and complete < first <= last:
+            run_days(first, last, batch_id)
+
     run_available(file_stream(spark, source, max_files_per_trigger), apply, stream_checkpoint(store, manifest_table))
-    last = last_applied()
+    last, seen = newest(manifest_table), newest(quotes_table)
+    if seen is not None and (last is None or last < seen):
+        run_days(last + dt.timedelta(days=1) if last else start, seen, -1)
+        last = seen
     if last is None:
         return spark.createDataFrame(
             [],
@@ -144,5 +151,10 @@ def portfolio_stream(
             "exit_price double, pnl double",
         )
     closed = store.read(trades_table, "exit_date date").select(*SPELL_COLUMNS)
-    still_open = store.read(positions_table, "as_of date").where(F.col("as_of") == F.lit(last)).select(*SPELL_COLUMNS)
+    still_open = (
+        store.read(positions_table, "as_of date")
+        .where(F.col("as_of") == F.lit(last))
+        .withColumns({"exit_date": F.lit(None).cast("date"), "exit_price": F.lit(None).cast("double"), "pnl": F.lit(None).cast("double")})
+        .select(*SPELL_COLUMNS)
+    )
     return closed.unionByName(still_open)

@@ -20,7 +20,7 @@ def plan_text(df) -> str:
 
 def test_screen_plan_is_jvm_only_and_pushed_down(spark, data_root):
     day = dt.date(2024, 12, 31)
-    m = market(spark, os.path.join(data_root, "sf0.001"), day, day, DAILY_RUN, fetched_by=day)
+    m = market(spark, os.path.join(data_root, "sf0.001"), day, day, DAILY_RUN)
     text = plan_text(screen_results(m.factors(DAILY_RUN), DAILY_RUN))
     assert "PythonUDF" not in text and "EvalPython" not in text
     assert "GreaterThanOrEqual(as_of,2024-12-31), LessThanOrEqual(as_of,2024-12-31)" in text
