@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +29,10 @@ def stored(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """As :func:`stored`, but as a compressed table, for rows that hold whole texts."""
+    path = f"{shared_folder(rows.sparkSession)}/rows-{uuid4().hex}.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

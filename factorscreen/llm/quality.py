@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from factorscreen.llm.batches import map_texts
-from factorscreen.llm.checkpoints import stored
+from factorscreen.llm.checkpoints import stored, written
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -160,11 +160,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, all columns as they are.
 
-    Texts are measured twice, once for the bands and once to filter, so that
-    they needn't be shuffled or stored.
+    The rows are written once with their measures, as the bands must be known
+    before any row can be judged; no text is shuffled.
     """
     names = [f"column_{i}" for i in range(len(docs.columns))]
     text, lang = names[docs.columns.index(text_col)], names[docs.columns.index(lang_col)]
-    plain = docs.toDF(*names)
-    within = usual(measure(plain, [lang], text), lang)
-    return measure(plain, names, text).where(~base_failed() & within).select(*names).toDF(*docs.columns)
+    measured = written(measure(docs.toDF(*names), names, text).where(~base_failed()))
+    return measured.where(usual(measured, lang)).select(*names).toDF(*docs.columns)
