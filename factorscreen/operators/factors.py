@@ -8,7 +8,7 @@ self-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorscreen.config import ScreenConfig
@@ -141,6 +141,32 @@ def ttm_dividend_sums(dividends: DataFrame, dates: DataFrame, window_days: int =
     )
 
 
+def dividend_years(master: DataFrame, dividends: DataFrame, dates: DataFrame) -> DataFrame:
+    """``(as_of, code, dividend_years)``: unbroken years with a cash dividend.
+
+    The run ends in the run date's year once that has paid, before that in the
+    year before; it is 0 when neither paid.  Each stock has one row per year,
+    matched to the run dates by year.
+    """
+    paid = dividends.groupBy("code", F.year("effective_date").alias("year")).agg(F.min("effective_date").alias("since"))
+    place = F.row_number().over(Window.partitionBy("code").orderBy("year"))
+    runs = paid.withColumn("run", F.col("year") - place).withColumn(
+        "length", F.row_number().over(Window.partitionBy("code", "run").orderBy("year"))
+    )
+    years = (
+        runs.select("code", "year", "since", "length", F.lit(None).cast("int").alias("before"))
+        .union(runs.select("code", F.col("year") + 1, F.lit(None), F.lit(None), "length"))
+        .groupBy("code", "year")
+        .agg(*[F.max(c).alias(c) for c in ("since", "length", "before")])
+    )
+    days = dates.select("as_of", F.year("as_of").alias("year"))
+    grid = master.select("code").distinct().crossJoin(bounded_broadcast(days))
+    length = F.when(F.col("since") <= F.col("as_of"), F.col("length")).otherwise(F.col("before"))
+    return grid.join(years, ["code", "year"], "left").select(
+        "as_of", "code", F.coalesce(length, F.lit(0)).cast("int").alias("dividend_years")
+    )
+
+
 def yield_from_cash(cash: Column, price: Column) -> Column:
     """Trailing yield in percent; missing without dividends or with a price
     that is missing or not positive."""

@@ -57,8 +57,11 @@ def rebalance(prior: DataFrame, picks: DataFrame, prices: DataFrame, as_of: dt.d
     ``prior``: portfolio_id, strategy, code, name, entry_date, entry_price.
     ``picks``: portfolio_id, strategy, code, name.
     ``prices``: code, price (the whole universe on ``as_of``).
+    A stock held under two names counts once, with its earliest known entry.
     """
-    p = prior.select(
+    keys = ["portfolio_id", "strategy", "code"]
+    entry = F.struct(F.col("entry_date").isNull(), "entry_date", F.col("entry_price").isNull(), "entry_price", "name")
+    p = prior.groupBy(*keys).agg(F.min(entry).alias("first")).select(*keys, "first.*").select(
         "portfolio_id",
         "strategy",
         "code",
@@ -68,7 +71,7 @@ def rebalance(prior: DataFrame, picks: DataFrame, prices: DataFrame, as_of: dt.d
         F.lit(True).alias("held"),
     )
     n = picks.select("portfolio_id", "strategy", "code", F.col("name").alias("pick_name"), F.lit(True).alias("picked"))
-    both = p.join(n, ["portfolio_id", "strategy", "code"], "full_outer").join(
+    both = p.join(n, keys, "full_outer").join(
         prices.select("code", "price"), "code", "left"
     )
     held = F.coalesce("held", F.lit(False))

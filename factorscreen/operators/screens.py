@@ -104,6 +104,14 @@ def screen_results(factors: DataFrame, cfg: ScreenConfig) -> DataFrame:
     return rank_results(screen_picks(factors, cfg))
 
 
+def sector_exposure(factors: DataFrame, cfg: ScreenConfig) -> DataFrame:
+    """Picks per run date, strategy and industry, and their share of the
+    strategy's picks that day in percent."""
+    counts = screen_picks(factors, cfg).groupBy("as_of", "strategy", "industry").agg(F.count(F.lit(1)).alias("picks"))
+    total = F.sum("picks").over(Window.partitionBy("as_of", "strategy"))
+    return counts.withColumn("share_pct", F.col("picks") / total * 100)
+
+
 def stage_counts(factors: DataFrame, cfg: ScreenConfig) -> DataFrame:
     """Per run date: universe size (unquoted stocks included) and the size of
     each final screen."""

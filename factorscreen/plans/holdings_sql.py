@@ -2,7 +2,7 @@
 named after the raw tables; tests compare the Spark jobs with it."""
 
 from factorscreen.config import ADVICE_HOLD, ADVICE_SELL, REASON_AMBIGUOUS, REASON_UNRESOLVED
-from factorscreen.plans.screening_sql import _CHECKS, _CLEAN, _FACTORS
+from factorscreen.plans.screening_sql import _CHECKS, _CLEAN, _FACTORS, FACTOR_TABLE_SQL
 
 # Split on ASCII commas, trim Unicode white space, drop empty pieces and
 # number the kept ones from 1; exact repeat lists count once.
@@ -134,3 +134,14 @@ SELECT account_id, seq, code, as_of, passed, CASE WHEN passed THEN '{hold}' ELSE
 ) WHERE rn = 1""".replace("{hold}", ADVICE_HOLD).replace("{sell}", ADVICE_SELL)
 )
 assert _RUN_DATES in _CHECKS
+
+# The stock's factors beside every checked holding.
+HOLDING_METRICS_SQL = f"""
+SELECT h.account_id, h.code, f.period_end, f.cagr_end, f.cagr_start, f.dual_streak, f.revenue_streak, f.profit_streak,
+       round(f.revenue, 4) AS revenue, round(f.net_profit, 4) AS net_profit, round(f.pe, 4) AS pe, round(f.pb, 4) AS pb,
+       round(f.valuation, 4) AS valuation, round(f.ttm_yield, 4) AS ttm_yield,
+       round(f.market_cap_100m, 4) AS market_cap_100m, round(f.avg_net_margin, 4) AS avg_net_margin,
+       round(f.revenue_cagr, 4) AS revenue_cagr, round(f.profit_cagr, 4) AS profit_cagr,
+       round(f.debt_ratio, 4) AS debt_ratio
+FROM ({HOLDING_CHECK_SQL}) h
+LEFT JOIN (SELECT * FROM ({FACTOR_TABLE_SQL}) WHERE as_of = DATE '2024-12-31') f USING (code)"""

@@ -21,11 +21,13 @@ from factorscreen.operators import fundamentals as fund
 from factorscreen.operators import screens
 from factorscreen.operators.factors import (
     FACTOR_COLUMNS,
+    dividend_years,
     three_year_factors,
     ttm_dividend_yield,
 )
 from factorscreen.operators.factors import quote_table as build_quote_table
 from factorscreen.plans.inputs import market
+from factorscreen.sources.dividends import dividend_effective
 from factorscreen.sources.quotes import daily_quotes, valuation_metrics
 from factorscreen.sources.store import TableStore
 
@@ -258,6 +260,19 @@ def screen_results(
     return store.read("screen_results", "as_of date").select(*screens.RESULT_COLUMNS)
 
 
+def sector_exposure(
+    spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END, config: ScreenConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Picks per industry and run date, to watch how concentrated the screens are."""
+    return screens.sector_exposure(market(spark, data_dir, start, end, config).factors(config), config)
+
+
+def dividend_consistency(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
+    """Consecutive years with a cash dividend per stock and run date."""
+    m = market(spark, data_dir, start, end)
+    return dividend_years(m.master, dividend_effective(m.raw("dividend_events")), m.dates())
+
+
 def universe_restrict(
     spark: SparkSession,
     data_dir: str,

@@ -562,3 +562,28 @@ SELECT r.as_of, 'screen_all' AS mode, 'latest_disclosed_as_of_quote_date' AS fin
        coalesce(c.growth_final, 0) AS growth_final
 FROM run_dates r LEFT JOIN periods p USING (as_of) LEFT JOIN counts c USING (as_of)"""
 )
+
+# Picks per industry, and their share of the strategy's picks of the day.
+SECTOR_EXPOSURE_SQL = f"""
+SELECT as_of, strategy, industry, count(*) AS picks,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY as_of, strategy) AS share_pct
+FROM ({SCREEN_RESULTS_SQL}) GROUP BY as_of, strategy, industry"""
+
+# Years counted back one by one from the last one that can have paid.
+DIVIDEND_CONSISTENCY_SQL = _CLEAN.replace("WITH", "WITH RECURSIVE", 1) + """paid AS (
+  SELECT code, year(effective_date) AS y, min(effective_date) AS since FROM dividends GROUP BY ALL
+),
+run AS (
+  SELECT code, y AS last, y AS first FROM paid
+  UNION ALL
+  SELECT r.code, r.last, p.y FROM run r JOIN paid p ON p.code = r.code AND p.y = r.first - 1
+),
+length AS (SELECT code, last, count(*) AS n FROM run GROUP BY ALL),
+days AS (SELECT trade_date AS as_of FROM trading_days WHERE trade_date BETWEEN DATE '2021-01-04' AND DATE '2024-12-31'),
+stocks AS (SELECT DISTINCT code FROM master)
+SELECT d.as_of, s.code,
+       CAST(coalesce(CASE WHEN p.since <= d.as_of THEN a.n ELSE b.n END, 0) AS INTEGER) AS dividend_years
+FROM stocks s CROSS JOIN days d
+LEFT JOIN paid p ON p.code = s.code AND p.y = year(d.as_of)
+LEFT JOIN length a ON a.code = s.code AND a.last = year(d.as_of)
+LEFT JOIN length b ON b.code = s.code AND b.last = year(d.as_of) - 1"""

@@ -7,15 +7,19 @@ Positions in documents are keyed by stock name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorscreen.functions import nan_to_null, parse_iso_date
 
+# A number missing from a document, outside of other words.
+BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
+
 # Keys of a saved result row that hold the name and the latest price.
 RESULT_NAME_KEY = "股票简称"
 RESULT_PRICE_KEY = "最新价"
 
+# Numbers are read as text, so that one bad value never costs its document.
 DOCUMENT_SCHEMA = """
 mode string,
 snapshot_date string,
@@ -25,24 +29,35 @@ candidate_report_dates array<string>,
 report_date string,
 thresholds map<string, string>,
 stage_counts map<string, string>,
-portfolio map<string, map<string, struct<entry_date: string, entry_price: double>>>,
-trade_history array<struct<strategy: string, name: string, entry_date: string, entry_price: double,
-                           exit_date: string, exit_price: double, pnl: double>>,
+portfolio map<string, map<string, struct<entry_date: string, entry_price: string>>>,
+trade_history array<struct<strategy: string, name: string, entry_date: string, entry_price: string,
+                           exit_date: string, exit_price: string, pnl: string>>,
 results map<string, array<map<string, string>>>,
-diff map<string, struct<added: array<string>, removed: array<string>>>,
-_corrupt_record string
+diff map<string, struct<added: array<string>, removed: array<string>>>
 """
 
 DIFF_ITEM_SCHEMA = "name string, entry_price double, exit_price double, pnl double"
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value, apart from bare ``NaN`` numbers."""
+    # The parser ignores what follows a value.  Within brackets and within
+    # braces it doesn't: no text can close both.
+    plain = F.regexp_replace(text, BARE_NAN, "$1null")
+    listed = F.try_parse_json(F.concat(F.lit("["), plain, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), plain, F.lit("}")))
+    element = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
+    return named.isNotNull() & element(0).isNotNull() & element(1).isNull()
+
+
+def number(text: str) -> Column:
+    """A saved number; null when it is missing, NaN or not a number."""
+    return nan_to_null(F.col(text).try_cast("double"))
+
+
 def parse_documents(run_documents: DataFrame) -> DataFrame:
     """``(portfolio_id, saved_at, readable, doc)`` per distinct saved row."""
-    parsed = F.from_json(
-        "doc",
-        DOCUMENT_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
-    )
+    parsed = F.from_json("doc", DOCUMENT_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     return (
         run_documents.select("portfolio_id", "saved_at", "doc")
         .distinct()
@@ -50,7 +65,7 @@ def parse_documents(run_documents: DataFrame) -> DataFrame:
         .select(
             "portfolio_id",
             "saved_at",
-            (F.col("parsed").isNotNull() & F.col("parsed._corrupt_record").isNull()).alias("readable"),
+            F.coalesce(is_json(F.col("doc")), F.lit(False)).alias("readable"),
             F.col("parsed").alias("d"),
             "doc",
         )
@@ -81,7 +96,7 @@ def state_restore(docs: DataFrame) -> DataFrame:
         "strategy",
         "name",
         parse_iso_date("entry.entry_date").alias("entry_date"),
-        nan_to_null("entry.entry_price").alias("entry_price"),
+        number("entry.entry_price").alias("entry_price"),
     )
 
 
@@ -97,10 +112,10 @@ def state_trades_restore(docs: DataFrame) -> DataFrame:
             F.col("t.strategy").alias("strategy"),
             F.col("t.name").alias("name"),
             parse_iso_date("t.entry_date").alias("entry_date"),
-            nan_to_null("t.entry_price").alias("entry_price"),
+            number("t.entry_price").alias("entry_price"),
             parse_iso_date("t.exit_date").alias("exit_date"),
-            nan_to_null("t.exit_price").alias("exit_price"),
-            nan_to_null("t.pnl").alias("pnl"),
+            number("t.exit_price").alias("exit_price"),
+            number("t.pnl").alias("pnl"),
         )
     )
 
@@ -108,7 +123,8 @@ def state_trades_restore(docs: DataFrame) -> DataFrame:
 def positions_backfill(docs: DataFrame) -> DataFrame:
     """Saved positions, plus positions rebuilt from saved results for the
     strategies whose saved portfolio is absent or empty (entry date unknown,
-    entry price the saved latest price, else 0)."""
+    entry price the saved latest price: null if that is null or NaN, 0 if the
+    row has none)."""
     held = state_restore(docs).withColumn("backfilled", F.lit(False))
     results = readable(docs).select(
         "portfolio_id", "saved_at", "d.portfolio", F.explode("d.results").alias("strategy", "rows")
@@ -124,7 +140,7 @@ def positions_backfill(docs: DataFrame) -> DataFrame:
             "strategy",
             F.col("row")[RESULT_NAME_KEY].alias("name"),
             F.lit(None).cast("date").alias("entry_date"),
-            F.when(price.isNull(), F.lit(0.0))
+            F.when(~F.map_contains_key("row", F.lit(RESULT_PRICE_KEY)), F.lit(0.0))
             .otherwise(nan_to_null(price.try_cast("double")))
             .alias("entry_price"),
             F.lit(True).alias("backfilled"),

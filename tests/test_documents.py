@@ -72,3 +72,34 @@ def test_digest_lines(docs):
         ("dividend", "added"): "甲 (入选价: 10.00), 己",
         ("growth", "removed"): "乙 (入选价: 5.00, 剔除价: 6.00, 盈亏: 20.00%)",
     }
+
+
+# Documents made up for the test: broken or unusual in one place each.
+@pytest.mark.parametrize(
+    "text, readable",
+    [
+        ("{} trailing", False),
+        ("{}, {}", False),
+        ("{}] [", False),
+        ('{"portfolio": Infinity}', False),
+        ("{'portfolio': {}}", False),
+        ("", False),
+        (None, False),
+        ('{"mode": "a, NaN, b", "n": [NaN, NaN]}', True),
+        ('{"trade_history": [{"entry_price": "unknown", "pnl": 0.5}]}', True),
+        ('{"portfolio": []}', True),
+    ],
+)
+def test_only_valid_json_is_readable(spark, text, readable):
+    raw = spark.createDataFrame([(1, dt.datetime(2024, 3, 1), text)], "portfolio_id bigint, saved_at timestamp, doc string")
+    docs = rd.parse_documents(raw)
+    assert [r.readable for r in docs.collect()] == [readable]
+    if text and "trade_history" in text:
+        assert [(r.entry_price, r.pnl) for r in rd.state_trades_restore(docs).collect()] == [(None, 0.5)]
+
+
+def test_null_and_nan_prices_are_missing_alike(spark):
+    text = '{"results": {"growth": [{"股票简称": "a", "最新价": NaN}, {"股票简称": "b", "最新价": null}, {"股票简称": "c"}]}}'
+    raw = spark.createDataFrame([(1, dt.datetime(2024, 3, 1), text)], "portfolio_id bigint, saved_at timestamp, doc string")
+    found = {r.name: r.entry_price for r in rd.positions_backfill(rd.parse_documents(raw)).collect()}
+    assert found == {"a": None, "b": None, "c": 0.0}

@@ -90,3 +90,16 @@ def test_rebalance_law(spark):
     assert diff[("added", "600002")] == (None, None, None)
     trades = new_trades(r, day).collect()
     assert [(t.code, t.exit_date) for t in trades] == [("600001", day)]
+
+
+def test_a_stock_held_under_two_names_is_one_position(spark):
+    held = "portfolio_id long, strategy string, code string, name string, entry_date date, entry_price double"
+    prior = spark.createDataFrame(
+        [(1, "growth", "600000", "new", D(2024, 1, 3), 11.0), (1, "growth", "600000", "old", D(2024, 1, 2), 10.0)], held
+    )
+    picks = prior.select("portfolio_id", "strategy", "code", F.lit("new").alias("name")).distinct()
+    prices = spark.createDataFrame([("600000", 12.0)], "code string, price double")
+    kept = positions_after(rebalance(prior, picks, prices, D(2024, 1, 4))).collect()
+    assert [(r.name, r.entry_date, r.entry_price) for r in kept] == [("new", D(2024, 1, 2), 10.0)]
+    (sold,) = new_trades(rebalance(prior, picks.limit(0), prices, D(2024, 1, 4)), D(2024, 1, 4)).collect()
+    assert sold.entry_price == 10.0 and sold.exit_price == 12.0
