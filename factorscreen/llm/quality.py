@@ -60,7 +60,9 @@ def repeated_lines(text: bytes) -> int:
 @cache
 def _model(path: str) -> tuple[SentencePieceProcessor, np.ndarray]:
     model = SentencePieceProcessor(model_file=path)
-    return model, np.array([model.is_byte(i) for i in range(model.vocab_size())])
+    # Line breaks and tabs have byte tokens too, but are no sign of odd characters.
+    odd = [model.is_byte(i) and int(model.id_to_piece(i)[3:5], 16) not in b" \t\n\v\f\r" for i in range(model.vocab_size())]
+    return model, np.array(odd)
 
 
 def _measures(path: str):
