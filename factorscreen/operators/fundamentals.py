@@ -117,13 +117,6 @@ FINANCIAL_COLUMNS = (
 )
 
 
-def _newest_pair(visible_pairs: DataFrame, keys: tuple[str, ...], mode: str) -> DataFrame:
-    best = F.max(F.struct(*_LATEST_ORDER, *_LATEST_PAYLOAD)).alias("best")
-    return visible_pairs.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"best.{c}").alias(c) for c in FINANCIAL_COLUMNS], F.lit(mode).alias("mode")
-    )
-
-
 # Point-in-time states.
 #
 # What a stock shows on a run date depends only on its anchor period (the
@@ -161,6 +154,25 @@ def _state_points(relevant: DataFrame, visible_col: str, window_start: Column, w
     return points.withColumn("t_next", nxt)
 
 
+def _best_so_far(timed: DataFrame, mode: str) -> DataFrame:
+    """The best pair visible in each state: of those of ``(code, anchor)`` with
+    the same or an earlier ``t``, the first by ``_LATEST_ORDER``."""
+    so_far = Window.partitionBy("code", "anchor").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    best = F.max(F.struct(*_LATEST_ORDER, *_LATEST_PAYLOAD)).over(so_far)
+    per_state = timed.select("code", "anchor", "t", best.alias("best")).groupBy("code", "anchor", "t").agg(
+        F.max("best").alias("best")
+    )
+    nxt = F.lead("t").over(Window.partitionBy("code", "anchor").orderBy("t"))
+    return per_state.select(
+        "code",
+        "anchor",
+        "t",
+        nxt.alias("t_next"),
+        *[F.col(f"best.{c}").alias(c) for c in FINANCIAL_COLUMNS],
+        F.lit(mode).alias("mode"),
+    )
+
+
 def financial_states(income: DataFrame, balance: DataFrame, dates: DataFrame, lookback: int = 4) -> DataFrame:
     """Newest disclosed statement pair per state ``(code, anchor, t)``; the
     anchor is a quarter end and a pair of period ``p`` competes while ``p`` is
@@ -188,20 +200,7 @@ def financial_states(income: DataFrame, balance: DataFrame, dates: DataFrame, lo
         .where(F.col("visible_from") < window_end)
         .withColumn("t", F.greatest(F.col("anchor"), F.col("visible_from")))
     )
-    so_far = Window.partitionBy("code", "anchor").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
-    best = F.max(F.struct(*_LATEST_ORDER, *_LATEST_PAYLOAD)).over(so_far)
-    per_state = timed.select("code", "anchor", "t", best.alias("best")).groupBy("code", "anchor", "t").agg(
-        F.max("best").alias("best")
-    )
-    nxt = F.lead("t").over(Window.partitionBy("code", "anchor").orderBy("t"))
-    return per_state.select(
-        "code",
-        "anchor",
-        "t",
-        nxt.alias("t_next"),
-        *[F.col(f"best.{c}").alias(c) for c in FINANCIAL_COLUMNS],
-        F.lit(MODE_LATEST).alias("mode"),
-    )
+    return _best_so_far(timed, MODE_LATEST)
 
 
 def at_run_dates(states: DataFrame, dates: DataFrame, anchor_of) -> DataFrame:
@@ -245,14 +244,24 @@ def financials_fixed_period(
     income: DataFrame, balance: DataFrame, dates: DataFrame, report_date: dt.date
 ) -> DataFrame:
     """The disclosed pair of one pinned period per run date, with no fallback
-    to other periods.  The filter on ``period_end`` reaches the scans."""
+    to other periods.  The filter on ``period_end`` reaches the scans.
+
+    A state lasts until the next version is announced, which can take years,
+    so it is repeated for each year end that a run date in it can have as its
+    anchor; run dates then meet states by an equi-join."""
     pinned_income = income.where(F.col("period_end") == F.lit(report_date))
     pinned_balance = balance.where(F.col("period_end") == F.lit(report_date))
-    visible = (
-        version_pairs(pinned_income, pinned_balance)
-        .join(bounded_broadcast(dates.select("as_of")), F.col("visible_from") <= F.col("as_of"))
+    timed = version_pairs(pinned_income, pinned_balance).select(
+        "*", F.col("period_end").alias("anchor"), F.col("visible_from").alias("t")
+    )
+    newest = F.lit(dates.agg(F.max("as_of")).first()[0]).cast("date")
+    until = F.least("t_next", newest)
+    states = (
+        _best_so_far(timed, MODE_FIXED)
+        .where(F.col("t") <= newest)
+        .withColumn("anchor", F.explode(F.sequence(year_anchor(F.col("t")), year_anchor(until))))
     )
-    return _newest_pair(visible, ("as_of", "code"), MODE_FIXED)
+    return at_run_dates(states, dates, year_anchor).select("as_of", "code", *FINANCIAL_COLUMNS, "mode")
 
 
 def _is_year_end(c):

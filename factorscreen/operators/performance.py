@@ -128,13 +128,24 @@ def max_drawdown(curve: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     pair wins ties.
 
     ``curve``: group, strategy, seq, date, cumulative_return_pct (seq 0 is
-    the origin).  The running peak is a window over one curve's points.
+    the origin).  Like the running sums, the running peak is built per day
+    first and then inside each day, so no window holds a whole curve.
     """
     keys = [*group, "strategy"]
-    upto = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The origin comes before every day; its own date is that of an entry.
+    day = F.when(F.col("seq") > 0, F.col("date")).otherwise(F.lit("0001-01-01").cast("date"))
     # Highest value so far; the earliest point reaching it gives its date.
-    peak = F.max(F.struct(F.col("cumulative_return_pct"), (-F.col("seq")).alias("neg_seq"), F.col("date"))).over(upto)
-    falls = curve.withColumn("peak", peak).select(
+    point = F.struct("cumulative_return_pct", (-F.col("seq")).alias("neg_seq"), "date")
+    points = curve.withColumns({"day": day, "point": point})
+    over_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        points.groupBy(*keys, "day")
+        .agg(F.max("point").alias("day_peak"))
+        .select(*keys, "day", F.max("day_peak").over(over_days).alias("peak_before"))
+    )
+    in_day = Window.partitionBy(*keys, "day").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.withColumn("peak_in_day", F.max("point").over(in_day)).join(earlier, [*keys, "day"])
+    falls = points.withColumn("peak", F.greatest("peak_before", "peak_in_day")).select(
         *keys,
         "seq",
         (F.col("peak.cumulative_return_pct") - F.col("cumulative_return_pct")).alias("fall"),

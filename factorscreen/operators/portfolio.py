@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from factorscreen.config import STRATEGIES
 from factorscreen.operators.sizing import bounded_broadcast
 
+# Copies of a day's picks (at most the listed stocks) that portfolios join.
+PICK_COPIES = 64
+
 
 def trade_pnl(entry_price: Column, exit_price: Column) -> Column:
     """``exit / entry - 1``; 0 unless the entry price is positive; missing
@@ -49,6 +52,21 @@ def portfolio_strategies(portfolios: DataFrame) -> DataFrame:
     )
 
 
+def picks_by_portfolio(portfolios: DataFrame, picks: DataFrame) -> DataFrame:
+    """Every portfolio with the picks of each strategy it runs.
+
+    There are only a few strategies, so portfolios are dealt to
+    ``PICK_COPIES`` groups, each with its own copy of the day's picks: the
+    join spreads over that many keys per strategy."""
+    group = F.pmod(F.xxhash64("portfolio_id"), F.lit(PICK_COPIES)).cast("int")
+    copies = picks.select(
+        "strategy", "code", "name", F.explode(F.sequence(F.lit(0), F.lit(PICK_COPIES - 1))).alias("copy")
+    )
+    return (
+        portfolio_strategies(portfolios).withColumn("copy", group).join(copies, ["strategy", "copy"]).drop("copy")
+    )
+
+
 def rebalance(prior: DataFrame, picks: DataFrame, prices: DataFrame, as_of: dt.date) -> DataFrame:
     """One full outer join of prior positions and today's picks per
     ``(portfolio_id, strategy, code)``, classified as ``kept``, ``added`` or

@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorscreen.config import DAILY_RUN, DEFAULT_AS_OF, HISTORY_END, HISTORY_START, ScreenConfig
+from factorscreen.config import DAILY_RUN, DEFAULT_AS_OF, HISTORY_END, HISTORY_START, STRATEGIES, ScreenConfig
 from factorscreen.functions import quarter_period_end
 from factorscreen.operators import portfolio as pf
 from factorscreen.operators import screens
@@ -45,11 +45,9 @@ def is_trading_day(m: MarketData, day: dt.date) -> bool:
     return m.calendar.where(F.col("trade_date") == F.lit(day)).limit(1).count() > 0
 
 
-def run_manifest(dates: DataFrame, factors: DataFrame, config: ScreenConfig) -> DataFrame:
-    """One manifest row per run date: mode, period choice, candidate periods
-    (``YYYYMMDD``, newest first), every threshold as JSON text (nulls kept)
-    and the stage counts."""
-    counts = screens.stage_counts(factors, config)
+def run_settings(dates: DataFrame, mode: str, config: ScreenConfig) -> DataFrame:
+    """One row per run date: mode, period choice, candidate periods
+    (``YYYYMMDD``, newest first) and every threshold as JSON text (nulls kept)."""
     periods = F.transform(
         F.sequence(F.lit(0), F.lit(config.quarter_lookback - 1)),
         lambda i: F.date_format(quarter_period_end(F.col("as_of"), i), "yyyyMMdd"),
@@ -58,14 +56,28 @@ def run_manifest(dates: DataFrame, factors: DataFrame, config: ScreenConfig) ->
         F.struct(*[F.lit(v).alias(k) for k, v in config.thresholds().items()]),
         {"ignoreNullFields": "false"},
     )
-    return dates.select("as_of").join(counts, "as_of", "left").select(
+    return dates.select(
         "as_of",
-        F.lit("screen_all").alias("mode"),
+        F.lit(mode).alias("mode"),
         F.lit(MODE_FIXED if config.report_date else MODE_LATEST).alias("financial_selection_mode"),
         periods.alias("candidate_report_dates"),
         F.lit(config.report_date).cast("string").alias("report_date"),
         thresholds.alias("thresholds"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("quote_stage", "dividend_final", "growth_final")],
+    )
+
+
+def run_manifest(dates: DataFrame, master: DataFrame, results: DataFrame, config: ScreenConfig) -> DataFrame:
+    """The settings of each run date's screen and its stage counts: all stocks
+    of the master, quoted or not, and the results of each strategy."""
+    universe = master.agg(F.count_distinct("code").alias("quote_stage"))
+    finals = results.groupBy("as_of").agg(
+        *[F.count_if(F.col("strategy") == s).alias(f"{s}_final") for s in STRATEGIES]
+    )
+    return (
+        run_settings(dates, "screen_all", config)
+        .crossJoin(universe)
+        .join(finals, "as_of", "left")
+        .fillna(0, [f"{s}_final" for s in STRATEGIES])
     )
 
 
@@ -106,7 +118,6 @@ def daily_screen_run(
                 ("profit_cagr", "double"), ("revenue_cagr", "double"))],
         ).limit(0)
 
-    factors = m.factors(config).persist()
     store.save(
         m.quote_rejects.where(F.col("as_of") == F.lit(as_of)), "daily_quote_quarantine", scope_values=day
     )
@@ -115,24 +126,19 @@ def daily_screen_run(
         docs.where(~F.col("readable")).select("portfolio_id", "saved_at", "doc"),
         "run_documents_quarantine",
     )
-    results = screens.screen_results(factors, config)
-    store.save(results, "daily_results", scope_values=day, partition_by=("strategy",))
+    found = screens.screen_results(m.factors(config), config)
+    store.save(found, "daily_results", scope_values=day, partition_by=("strategy",))
+    results = store.read("daily_results", "as_of date").where(F.col("as_of") == F.lit(as_of))
 
     portfolios, prior = _prior_positions(store, m, as_of)
-    picks = results.select("strategy", "code", "name")
     prices = m.quotes.where(F.col("as_of") == F.lit(as_of)).select("code", "price")
-    rebalanced = pf.rebalance(prior, pf.portfolio_strategies(portfolios).join(picks, "strategy"), prices, as_of)
+    rebalanced = pf.rebalance(prior, pf.picks_by_portfolio(portfolios, results), prices, as_of)
     rebalanced = rebalanced.persist()
     store.save(pf.positions_after(rebalanced).withColumn("as_of", F.lit(as_of).cast("date")), "daily_positions", scope_values=day)
     store.save(pf.new_trades(rebalanced, as_of).withColumn("as_of", F.lit(as_of).cast("date")), "daily_trades", scope_values=day)
-    store.save(run_manifest(day, factors, config), "run_manifest", scope_values=day, fmt="json")
+    store.save(run_manifest(day, m.master, results, config), "run_manifest", scope_values=day, fmt="json")
     rebalanced.unpersist()
-    factors.unpersist()
-    return (
-        store.read("daily_results", "as_of date")
-        .where(F.col("as_of") == F.lit(as_of))
-        .select(*DAILY_COLUMNS)
-    )
+    return results.select(*DAILY_COLUMNS)
 
 
 def _unwritten_years(store: TableStore, table: str, dates: DataFrame) -> list[int]:
@@ -189,14 +195,13 @@ def run_export(
     store = store or TableStore.for_source(spark, data_dir)
     m = market(spark, data_dir, start, end, config)
     dates = m.dates()
-    factors = m.factors(config, dates).persist()
-    results = screens.screen_results(factors, config)
-    store.save(results, "export_results", scope_values=dates, partition_by=("strategy",))
-    spells = pf.holding_spells(store.read("export_results", "as_of date").select("as_of", "strategy", "code"), dates, m.quotes)
+    found = screens.screen_results(m.factors(config, dates), config)
+    store.save(found, "export_results", scope_values=dates, partition_by=("strategy",))
+    results = store.read("export_results", "as_of date").join(F.broadcast(dates.select("as_of")), "as_of", "left_semi")
+    spells = pf.holding_spells(results.select("as_of", "strategy", "code"), dates, m.quotes)
     store.save(spells.where(F.col("exit_date").isNull()), "export_positions")
     store.save(spells.where(F.col("exit_date").isNotNull()), "export_ledger")
-    store.save(run_manifest(dates, factors, config), "export_manifest", scope_values=dates, fmt="json")
-    factors.unpersist()
+    store.save(run_manifest(dates, m.master, results, config), "export_manifest", scope_values=dates, fmt="json")
     out = store.read("export_manifest", "as_of date", fmt="json")
     return out.select(
         "as_of",

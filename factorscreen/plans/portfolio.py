@@ -36,20 +36,23 @@ def prior_state(m: MarketData) -> tuple[DataFrame, DataFrame, DataFrame]:
     return portfolios, positions, ledger
 
 
-def _step(spark, data_dir, as_of: dt.date, config: ScreenConfig):
-    m = market(spark, data_dir, as_of, as_of, config)
+def _apply_picks(m: MarketData, picks: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(rebalanced, prior ledger, prices)`` of every portfolio on ``as_of``."""
     portfolios, prior, ledger = prior_state(m)
-    picks = screens.screen_picks(m.factors(config), config).select("strategy", "code", "name")
-    per_portfolio = pf.portfolio_strategies(portfolios).join(picks, "strategy")
     prices = m.quotes.where(F.col("as_of") == F.lit(as_of)).select("code", "price")
-    return m, pf.rebalance(prior, per_portfolio, prices, as_of), ledger, prices
+    return pf.rebalance(prior, pf.picks_by_portfolio(portfolios, picks), prices, as_of), ledger, prices
+
+
+def _step(spark, data_dir, as_of: dt.date, config: ScreenConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
+    m = market(spark, data_dir, as_of, as_of, config)
+    return _apply_picks(m, screens.screen_picks(m.factors(config), config), as_of)
 
 
 def portfolio_update(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, config: ScreenConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Open positions of every portfolio after applying ``as_of``'s picks."""
-    _, rebalanced, _, _ = _step(spark, data_dir, as_of, config)
+    rebalanced, _, _ = _step(spark, data_dir, as_of, config)
     return pf.positions_after(rebalanced)
 
 
@@ -57,7 +60,7 @@ def rebalance_diff(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, config: ScreenConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Stocks added to and removed from each portfolio's strategies."""
-    _, rebalanced, _, _ = _step(spark, data_dir, as_of, config)
+    rebalanced, _, _ = _step(spark, data_dir, as_of, config)
     return pf.rebalance_diff(rebalanced, as_of)
 
 
@@ -71,7 +74,7 @@ def closed_trades(
     """The restored ledger plus one closed trade per position dropped on
     ``as_of``; the new trades are appended to the ledger table."""
     store = store or TableStore.for_source(spark, data_dir)
-    _, rebalanced, ledger, _ = _step(spark, data_dir, as_of, config)
+    rebalanced, ledger, _ = _step(spark, data_dir, as_of, config)
     cols = ("portfolio_id", "strategy", "code", "name", "entry_date", "entry_price", "exit_date", "exit_price", "pnl")
     fresh = pf.new_trades(rebalanced, as_of).select(*cols)
     day = spark.range(1).select(F.lit(as_of).cast("date").alias("exit_date"))
@@ -84,7 +87,7 @@ def mark_to_market(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, config: ScreenConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Return since entry of every open position on ``as_of``."""
-    _, rebalanced, _, prices = _step(spark, data_dir, as_of, config)
+    rebalanced, _, prices = _step(spark, data_dir, as_of, config)
     return pf.mark_to_market(pf.positions_after(rebalanced), prices)
 
 
@@ -97,10 +100,14 @@ def report_tables(
     store: TableStore | None = None,
 ) -> DataFrame:
     """Display rows of ``as_of``'s screen results with the default
-    portfolio's return since entry; one CSV is written per strategy."""
+    portfolio's return since entry; one CSV is written per strategy.  The
+    screen runs once: its stored results are both the picks and the rows."""
     store = store or TableStore.for_source(spark, data_dir)
-    m, rebalanced, _, prices = _step(spark, data_dir, as_of, config)
-    results = screens.screen_results(m.factors(config), config)
+    m = market(spark, data_dir, as_of, as_of, config)
+    day = spark.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
+    store.save(screens.screen_results(m.factors(config), config), "report_results", scope_values=day)
+    results = store.read("report_results", "as_of date").where(F.col("as_of") == F.lit(as_of))
+    rebalanced, _, prices = _apply_picks(m, results, as_of)
     returns = pf.mark_to_market(
         pf.positions_after(rebalanced).where(F.col("portfolio_id") == portfolio_id), prices
     ).select("strategy", "code", "return_pct")
@@ -113,7 +120,6 @@ def report_tables(
         signed_percent(F.col("return_pct")).alias("return_pct_text"),
         F.when(F.col("return_pct") > 0, "gain").otherwise("loss").alias("return_class"),
     )
-    day = spark.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
     store.save(
         rows.withColumn("as_of", F.lit(as_of).cast("date")),
         "report_tables_csv",

@@ -76,3 +76,17 @@ def test_annual_history_keeps_latest_version(spark):
     got = annual_history(inc, dates(spark, D(2024, 5, 6))).select("revenue").collect()
     assert [r[0] for r in got] == [3.0]
     assert annual_history(inc, dates(spark, D(2024, 3, 15))).select(F.col("revenue")).first()[0] == 1.0
+
+
+def test_pinned_period_lasts_until_its_next_version(spark):
+    """A version stays valid over year ends, and no run date gives no rows."""
+    period = D(2021, 9, 30)
+    inc = income(spark, [
+        dict(period_end=period, income_announced=D(2021, 10, 20), revenue=1.0),
+        dict(period_end=period, income_announced=D(2023, 12, 31), revenue=2.0),
+    ])
+    bal = balance(spark, [dict(period_end=period, balance_announced=D(2021, 10, 25))])
+    days = [D(2021, 10, 24), D(2021, 10, 25), D(2022, 12, 31), D(2023, 12, 30), D(2023, 12, 31), D(2025, 6, 2)]
+    got = {r.as_of: r.revenue for r in financials_fixed_period(inc, bal, dates(spark, *days), period).collect()}
+    assert got == dict(zip(days[1:], [1.0, 1.0, 1.0, 2.0, 2.0]))
+    assert financials_fixed_period(inc, bal, dates(spark, D(2024, 1, 2)).limit(0), period).count() == 0

@@ -52,3 +52,11 @@ def test_ledger_order_and_labels(spark):
     got = [(r.rank, r.label, r.name, r.outcome) for r in trade_ledger(trades(spark)).orderBy("rank").collect()]
     assert got == [(1, "高增成长", "d", "win"), (2, "高增成长", "c", "flat"), (3, "稳健红利", "b", "loss"),
                    (4, "稳健红利", "a", "win")]
+
+
+def test_drawdown_inside_and_across_days(spark):
+    points = [(0, D(2024, 1, 9), 0.0), (1, D(2024, 1, 3), 30.0), (2, D(2024, 1, 3), 10.0), (3, D(2024, 1, 4), 29.0),
+              (4, D(2024, 1, 5), 5.0), (5, D(2024, 1, 5), 30.0)]
+    curve = spark.createDataFrame([("x", *p) for p in points], "strategy string, seq int, date date, cumulative_return_pct double")
+    (got,) = max_drawdown(curve).collect()
+    assert (got.max_drawdown_pct, got.peak_date, got.trough_date) == (25.0, D(2024, 1, 3), D(2024, 1, 5))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from factorscreen.operators.portfolio import (
     holding_spells,
     new_trades,
+    picks_by_portfolio,
     positions_after,
     rebalance,
     rebalance_diff,
@@ -103,3 +104,13 @@ def test_a_stock_held_under_two_names_is_one_position(spark):
     assert [(r.name, r.entry_date, r.entry_price) for r in kept] == [("new", D(2024, 1, 2), 10.0)]
     (sold,) = new_trades(rebalance(prior, picks.limit(0), prices, D(2024, 1, 4)), D(2024, 1, 4)).collect()
     assert sold.entry_price == 10.0 and sold.exit_price == 12.0
+
+
+def test_every_portfolio_gets_all_picks(spark):
+    portfolios = spark.range(300).withColumnRenamed("id", "portfolio_id")
+    picks = spark.createDataFrame(
+        [("growth", "600000", "a"), ("growth", "600001", "b"), ("dividend", "600000", "a")], "strategy string, code string, name string"
+    )
+    got = picks_by_portfolio(portfolios, picks)
+    assert got.count() == got.distinct().count() == 900
+    assert got.columns == ["strategy", "portfolio_id", "code", "name"]
