@@ -1,11 +1,12 @@
-"""Plan shape: no Python evaluation, filters reach the scans, and pruned
-columns are not read."""
+"""Plan shape (no Python evaluation, filters reach the scans, pruned columns
+are not read) and what whole runs record."""
 
 import datetime as dt
 import os
 
 from factorscreen.config import DAILY_RUN
 from factorscreen.operators.screens import screen_results
+from factorscreen.plans.holdings import holding_check_run
 from factorscreen.plans.inputs import market
 
 
@@ -26,3 +27,12 @@ def test_screen_plan_is_jvm_only_and_pushed_down(spark, data_root):
     assert "GreaterThanOrEqual(as_of,2024-12-31), LessThanOrEqual(as_of,2024-12-31)" in text
     assert "GreaterThanOrEqual(period_end,2015-12-31)" in text
     assert "ReadSchema: struct<code:string,period_end:date,debt_ratio:double,announced:string>" in text
+
+
+def test_holding_check_records_its_run(spark, store, data_root):
+    checked = holding_check_run(spark, os.path.join(data_root, "sf0.001"), store=store)
+    (run,) = store.read("holding_manifest", "as_of date", fmt="json").collect()
+    assert run.mode == "holding_check" and run.as_of == dt.date(2024, 12, 31)
+    assert run.checks == checked.count() > 0
+    assert run.sell_alerts == checked.where("not passed").count()
+    assert run.candidate_report_dates[0] == "20241231" and "debt_ratio_max" in run.thresholds
