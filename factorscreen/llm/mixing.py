@@ -19,15 +19,10 @@ BUCKET_ROWS = 10_000
 BYTES_PER_TOKEN = 4
 LONG_FORM_BYTES = 16_384
 
-#: Shares of long and short documents, and of languages within each.
-TARGETS = {
-    ("short",): 0.6,
-    ("long",): 0.4,
-    ("short", "en"): 0.5,
-    ("short", "de"): 0.2,
-    ("short", "fr"): 0.2,
-    ("short", "es"): 0.1,
-}
+LANGUAGES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+#: Shares of long and short documents, and of languages within each.  The
+#: sources of a language have no shares of their own, so each gets the same.
+TARGETS = {("short",): 0.6, ("long",): 0.4} | {(form, lang): share for form in ("short", "long") for lang, share in LANGUAGES.items()}
 
 
 def allot(supply: Mapping[tuple, float], weights: Mapping[tuple, float], total: float) -> dict[tuple, float]:
@@ -35,7 +30,7 @@ def allot(supply: Mapping[tuple, float], weights: Mapping[tuple, float], total:
 
     ``supply`` is the most that each leaf (a path of equal length) can give,
     ``weights`` the share of any node among its siblings.  Nodes without a
-    weight share what is left of 1 by their supply, or, if all their siblings
+    weight get equal parts of what is left of 1, or, if all their siblings
     have weights that fill it, get nothing until those are used up.
     """
     budgets: dict[tuple, float] = {}
@@ -50,8 +45,7 @@ def allot(supply: Mapping[tuple, float], weights: Mapping[tuple, float], total:
         room = {b: sum(x.values()) for b, x in branches.items()}
         given = {b: weights[b] for b in branches if b in weights}
         rest = max(0.0, 1 - sum(given.values()))
-        free = sum(room[b] for b in branches if b not in given) or 1.0
-        share = {b: given.get(b, rest * room[b] / free) for b in branches}
+        share = {b: given.get(b, rest / max(1, len(branches) - len(given))) for b in branches}
         got, left = dict.fromkeys(branches, 0.0), min(amount, sum(room.values()))
         while left > 1e-6 * max(amount, 1):
             takers = [b for b in branches if room[b] - got[b] > 1e-9 * room[b]]
