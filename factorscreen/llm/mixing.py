@@ -19,7 +19,8 @@ BUCKET_ROWS = 10_000
 BYTES_PER_TOKEN = 4
 LONG_FORM_BYTES = 16_384
 
-LANGUAGES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+#: The rest is for other languages and for documents without one.
+LANGUAGES = {"en": 0.475, "de": 0.19, "fr": 0.19, "es": 0.095}
 #: Shares of long and short documents, and of languages within each.  The
 #: sources of a language have no shares of their own, so each gets the same.
 TARGETS = {("short",): 0.6, ("long",): 0.4} | {(form, lang): share for form in ("short", "long") for lang, share in LANGUAGES.items()}
