@@ -126,13 +126,22 @@ class ByteBpe:
             if decoded != raw:
                 self.changed[word] = decoded
 
-    def round_trips(self, texts: list[str]) -> list[tuple[int, str, str]]:
-        """For each text its token count, the SHA-256 of its comma-joined ids
-        and the SHA-256 of the text that they decode to."""
+    def _split(self, texts: list[str]) -> tuple[list[list[list[str]]], dict[str, str]]:
+        """The words of each part of each text, and the ids of all of them."""
         parts = [[x for x in self.split.split(text) if x] if self.split else [text] for text in texts]
         words = [[[x] if x in self.special else split_words(x) for x in part] for part in parts]
         self.learn({w for text in words for part in text for w in part}.difference(self.special))
-        known = self.known | {t: str(i) for t, i in self.special.items()} if any(len(x) > 1 for x in parts) else self.known
+        return words, self.known | {t: str(i) for t, i in self.special.items()} if any(len(x) > 1 or x[:1] and x[0] in self.special for x in parts) else self.known
+
+    def counts(self, texts: list[str]) -> list[int]:
+        """Number of tokens of each text."""
+        words, known = self._split(texts)
+        return [sum(",".join(map(known.__getitem__, part)).count(",") + 1 for part in text if part) for text in words]
+
+    def round_trips(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """For each text its token count, the SHA-256 of its comma-joined ids
+        and the SHA-256 of the text that they decode to."""
+        words, known = self._split(texts)
         found = []
         for text, split in zip(texts, words):
             ids = ",".join([",".join(map(known.__getitem__, part)) for part in split])
@@ -150,6 +159,17 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def count_tokens(docs: DataFrame, keys: list[str], text_col: str = "text", path: str | None = None) -> DataFrame:
+    """The columns ``keys`` of every row of ``docs``, and ``n_tokens``, as :func:`encode_documents` counts them."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+    def make():
+        bpe = load(path)
+        return lambda texts: {"n_tokens": bpe.counts([text.decode("utf-8", "replace") for text in texts])}
+
+    return map_texts(docs, keys, text_col, "n_tokens long", make)
+
+
 def encode_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ Tokenizer files come from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorscreen.llm import (
     byte_bpe,
@@ -19,6 +20,7 @@ from factorscreen.llm import (
     toxicity,
     url_filter,
 )
+from factorscreen.llm.checkpoints import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,8 +64,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents chosen for a mix of forms and languages, with the epochs in which they come."""
-    docs = _table(spark, data_dir, "documents")
-    chosen = mixing.mix(docs, mixing.document_levels(), mixing.TARGETS)
+    levels = mixing.document_levels()
+    docs = _table(spark, data_dir, "documents").withColumns(levels)
+    counted = stored(byte_bpe.count_tokens(docs, ["doc_id", *levels]))
+    chosen = mixing.mix(counted, {name: F.col(name) for name in levels}, mixing.TARGETS, F.col("n_tokens"))
     return chosen.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 #: Documents of a leaf whose order is looked at together.
 BUCKET_ROWS = 10_000
-BYTES_PER_TOKEN = 4
 LONG_FORM_BYTES = 16_384
 
 #: The rest is for other languages and for documents without one.
@@ -73,8 +72,8 @@ def mix(
     docs: DataFrame,
     levels: Mapping[str, Column],
     weights: Mapping[tuple, float],
+    tokens: Column,
     id_col: str = "doc_id",
-    tokens: Column | None = None,
     total: float | None = None,
     max_epochs: int = 2,
     seed: int = 17,
@@ -83,17 +82,15 @@ def mix(
 
     ``levels`` names the tree's levels from the top and says where a document
     belongs (null counts as an empty name); ``weights`` are as in
-    :func:`allot`.  ``tokens`` is a document's size, by default its bytes over
-    four; ``total`` is the number of tokens wanted, by default as many as
-    ``docs`` holds.  No document comes more than ``max_epochs`` times.  Documents
+    :func:`allot`.  ``tokens`` is a document's size, read several times;
+    ``total`` is the number of tokens wanted, by default as many as ``docs``
+    holds.  No document comes more than ``max_epochs`` times.  Documents
     of equal place, such as repeated rows, come or go together; a leaf stays
     below its budget by less than one such group.
 
     Only totals of leaves reach the driver; each document is then chosen by
     comparing its place with its leaf's limit, so no text is shuffled.
     """
-    if tokens is None:
-        tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / BYTES_PER_TOKEN)
     names = list(levels)
     placed = docs.withColumns({n: F.coalesce(c.cast("string"), F.lit("")) for n, c in levels.items()} | {"n_tokens": tokens.cast("long")})
     held = placed.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")).collect()
