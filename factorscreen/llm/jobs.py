@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from factorscreen.llm import (
     byte_bpe,
     exact_dedup,
+    importance,
     license_scan,
     mixing,
     passages,
     quality,
+    rank_bpe,
     simhash,
+    source_terms,
     token_counts,
     toxicity,
     url_filter,
@@ -79,3 +82,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones that aren't held out."""
     return toxicity.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def rank_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's encoding by a multilingual rank file, and of its decoding."""
+    return rank_bpe.encode_documents(_table(spark, data_dir, "documents"))
+
+
+def source_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their terms."""
+    return source_terms.audit(_table(spark, data_dir, "documents"))
