@@ -4,7 +4,7 @@ Only terms in many documents count.  They are found by their beginnings: the
 first pass counts, for every short prefix, the documents with a term that starts
 with it.  A term can't be frequent if its prefix isn't, so each further pass
 looks at longer prefixes of the terms under frequent ones only, until what is
-left are whole terms.
+left are whole terms.  A last pass counts the uses of these by source.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from factorscreen.llm.word_lists import kept_bytes, word_lists
 
 #: Documents of a language that a kept term comes in.
 MIN_DOCS = 30
-#: Bytes of the prefixes in each pass; the last pass takes whole terms.
-PREFIXES = (4, 8, 16, 64)
+#: Bytes of the prefixes in the first passes; the next one takes whole terms.
+PREFIXES = (4, 8)
 #: Added to every count, so that no kept term has a share of 0.
 SMOOTHING = 5
 #: Shares are whole numbers of this part.
@@ -49,68 +49,59 @@ LETTERS = kept_bytes(str.isalpha)
 
 
 class Prefixes(dict):
-    """Maps a word to its prefix of ``end`` bytes (None: the whole word), or to None
-    if it was complete in an earlier pass or its prefix of ``start`` bytes isn't frequent."""
+    """Maps a word to its first ``end`` bytes (None: the whole word), or to None
+    if it has fewer than ``start`` bytes or the first ``start`` ones aren't frequent."""
 
-    def __init__(self, start: int, end: int | None, frequent: Callable[[bytes], bool]):
+    def __init__(self, start: int | None, end: int | None, frequent: Callable[[bytes], bool]):
         self.start, self.end, self.frequent = start, end, frequent
 
     def __missing__(self, word: bytes) -> bytes | None:
-        known = len(word) >= self.start and self.frequent(word[: self.start])
-        found = self[word] = word[: self.end] if known else None
+        counts = len(word) >= (self.start or 0) and self.frequent(word[: self.start])
+        found = self[word] = word[: self.end] if counts else None
         return found
 
 
-def count_prefixes(docs: DataFrame, start: int, end: int | None, bitmap: bytes | None) -> DataFrame:
-    """``lang, source, prefix, docs, uses`` for the prefixes of ``end`` bytes.
+def count_prefixes(docs: DataFrame, start: int | None, end: int | None, bitmap: bytes | None, by_source: bool = False) -> DataFrame:
+    """``lang, source, prefix, n``: how many documents have a term with the prefix.
 
-    ``docs`` counts documents with such a term, ``uses`` the terms themselves.
+    ``by_source`` counts the terms instead, for each source; otherwise it is null.
+    The arguments are those of :class:`Prefixes`, ``bitmap`` marks the frequent ones.
     """
 
     def marked(lang: bytes) -> Callable[[bytes], bool]:
         seed = crc32(lang + b"\0")
         return lambda prefix: bitmap is None or bool(bitmap[(bit := crc32(prefix, seed) % BITS) >> 3] >> (bit & 7) & 1)
 
+    def rows(counts: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), found in counts.items():
+            found.pop(None, None)
+            n = len(found)
+            columns = [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "prefix", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[pa.RecordBatch]:
-            for (lang, source), uses in all_uses.items():
-                uses.pop(None, None)
-                held = all_docs[lang, source]
-                for first in range(0, len(uses), 1 << 16):
-                    prefixes = list(uses)[first : first + (1 << 16)]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([lang] * len(prefixes), pa.string()),
-                            pa.array([source] * len(prefixes), pa.string()),
-                            pa.array(prefixes, pa.binary()),
-                            pa.array([held[p] for p in prefixes], pa.int64()),
-                            pa.array([uses[p] for p in prefixes], pa.int64()),
-                        ],
-                        ["lang", "source", "prefix", "docs", "uses"],
-                    )
-
-        def fresh():
-            return {}, defaultdict(Counter), defaultdict(Counter), 0
-
-        known, all_docs, all_uses, size = fresh()
+        known, counts, size = {}, defaultdict(Counter), 0
         for batch in batches:
             for part, texts in blocks(batch, 2):
                 for lang, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts):
                     if lang not in known:
                         known[lang] = Prefixes(start, end, marked(lang.encode()))
-                    prefix_of, uses, held = known[lang].__getitem__, all_uses[lang, source], set()
-                    for words in word_lists(text, LETTERS):
-                        prefixes = list(map(prefix_of, words))
-                        uses.update(prefixes)
-                        held.update(prefixes)
-                    all_docs[lang, source].update(held)
+                    prefix_of = known[lang].__getitem__
+                    if by_source:
+                        for words in word_lists(text, LETTERS):
+                            counts[lang, source].update(map(prefix_of, words))
+                    else:
+                        held = set()
+                        for words in word_lists(text, LETTERS):
+                            held.update(map(prefix_of, set(words)))
+                        counts[lang, None].update(held)
                     size += len(text)
-                if size > TEXT_BYTES or sum(map(len, known.values())) + sum(map(len, all_uses.values())) > MAX_KEPT:
-                    yield from rows()
-                    known, all_docs, all_uses, size = fresh()
-        yield from rows()
+                if size > TEXT_BYTES or sum(map(len, known.values())) + sum(map(len, counts.values())) > MAX_KEPT:
+                    yield from rows(counts)
+                    known, counts, size = {}, defaultdict(Counter), 0
+        yield from rows(counts)
 
-    return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, prefix binary, docs long, uses long")
+    return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, prefix binary, n long")
 
 
 def marks(prefixes: DataFrame) -> bytes:
@@ -129,18 +120,19 @@ def frequent_terms(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
 
     ``docs`` has the columns ``lang, source, text`` without nulls.
     """
-    found, start, bitmap = [], 0, None
+    whole, start, bitmap = [], 0, None
     for end in (*PREFIXES, None):
-        counts = count_prefixes(docs, start, end, bitmap).groupBy("lang", "source", "prefix").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
-        in_lang = F.sum("docs").over(Window.partitionBy("lang", "prefix"))
-        frequent = stored(counts.withColumn("docs", in_lang).where(F.col("docs") >= min_docs))
-        whole = F.lit(True) if end is None else F.length("prefix") < end
-        found.append(frequent.where(whole).select("lang", "source", F.col("prefix").cast("string").alias("term"), "uses"))
-        longer = frequent.where(~whole)
-        if end is None or longer.isEmpty():
+        held = count_prefixes(docs, start, end, bitmap).groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
+        frequent = stored(held.where(F.col("n") >= min_docs).drop("n"))
+        cut = F.length("prefix") == end if end else F.lit(False)
+        whole.append(frequent.where(~cut))
+        longer = frequent.where(cut)
+        if longer.isEmpty():
             break
         start, bitmap = end, marks(longer)
-    return reduce(DataFrame.unionByName, found)
+    terms = reduce(DataFrame.unionByName, whole)
+    uses = count_prefixes(docs, None, None, marks(terms), by_source=True).groupBy("lang", "source", "prefix").agg(F.sum("n").alias("uses"))
+    return stored(uses.join(terms, ["lang", "prefix"]).select("lang", "source", F.col("prefix").cast("string").alias("term"), "uses"))
 
 
 def share(uses: Column | str, total: str, terms: str) -> Column:
