@@ -26,8 +26,8 @@ from factorscreen.llm.word_lists import kept_bytes, word_lists
 
 #: Documents of a language that a kept term comes in.
 MIN_DOCS = 30
-#: Bytes of the prefixes in the first passes; the next one takes whole terms.
-PREFIXES = (4, 8)
+#: Bytes of the prefixes in the first passes; the one after them takes whole terms.
+PREFIXES = (6,)
 #: Added to every count, so that no kept term has a share of 0.
 SMOOTHING = 5
 #: Shares are whole numbers of this part.

@@ -4,6 +4,10 @@ A word is the mean of the vectors of its character n-grams, a text the mean of
 its words (one that comes n times weighs the root of n), and a linear softmax reads the class from it.  Vectors and softmax
 are trained together.  A misspelt or inflected word that no labelled text holds
 still shares most n-grams with those that were seen.
+
+Each of a few models leaves out a part of the labelled texts, on which its odds
+are scaled; so a score means the same with few labels, which a model knows by
+heart, as with many.  The mean of their odds is the score's.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ MIN_TEXTS = 2
 NEUTRAL = 100.0
 #: Labelled texts of each class that the model is fitted on, at most.
 SAMPLE = 3000
+#: Parts of the labelled texts; each is left out by one model.
+PARTS = 2
 THRESHOLD = 0.7
 
 #: A-Z as lower case; ASCII signs and control characters as spaces.
@@ -93,7 +99,7 @@ class Model:
     bias: float
 
 
-def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
+def train_one(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     """Fit embeddings and softmax to labelled texts by Adam over all of them."""
     if not len(texts) or toxic.all() or not toxic.any():
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if len(texts) and toxic.all() else -20.0)
@@ -140,7 +146,8 @@ class Scorer:
         self.weights, self.bias = model.weights.tolist(), model.bias
         self.known: dict[bytes, float] = {}
 
-    def __call__(self, texts: list[bytes]) -> list[float]:
+    def odds(self, texts: list[bytes]) -> np.ndarray:
+        """Log-odds of each text being toxic."""
         bags = [Counter(words_of(text)) for text in texts]
         new = set(chain.from_iterable(bags)).difference(self.known)
         if len(self.known) + len(new) > MAX_KEPT:
@@ -154,7 +161,48 @@ class Scorer:
             weights = np.sqrt(np.fromiter(bag.values(), np.float64, len(bag)))
             values = np.fromiter(map(self.known.__getitem__, bag), np.float64, len(bag))
             odds.append(self.bias + weights @ values / (weights.sum() + NEUTRAL))
-        return (1 / (1 + np.exp(-np.clip(odds, -50, 50)))).tolist()
+        return np.array(odds)
+
+    def __call__(self, texts: list[bytes]) -> list[float]:
+        return (1 / (1 + np.exp(-np.clip(self.odds(texts), -50, 50)))).tolist()
+
+
+def scale(odds: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Factor and summand that make log-odds of texts fit their classes, both of which weigh the same.
+
+    The classes count as one text short of certain, so the factor stays finite
+    where the odds tell them apart without fault.
+    """
+    size = np.where(toxic, toxic.sum(), (~toxic).sum())
+    wanted = np.where(toxic, size + 1, 1) / (size + 2)
+    mean, spread = odds.mean(), odds.std() + 1e-9
+    inputs = np.stack([(odds - mean) / spread, np.ones(len(odds))], 1)
+    found = np.array([1.0, 0.0])
+    for _ in range(100):
+        share = 1 / (1 + np.exp(-inputs @ found))
+        slope = inputs.T @ ((share - wanted) / size)
+        bend = (inputs.T * (share * (1 - share) / size)) @ inputs + 1e-6 * np.eye(2)
+        # Newton's steps overshoot where shares are near 0 or 1.
+        found -= np.clip(np.linalg.solve(bend, slope), -1, 1)
+    factor = max(found[0], 0) / spread
+    return float(factor), float(found[1] - factor * mean)
+
+
+def train(texts: list[bytes], toxic: np.ndarray) -> Model:
+    """The mean of PARTS models, each scaled on the texts that it hasn't seen."""
+    if min(toxic.sum(), (~toxic).sum()) < PARTS:
+        return train_one(texts, toxic)
+    part = np.zeros(len(texts), int)
+    for of_class in (toxic, ~toxic):
+        part[of_class] = np.arange(of_class.sum()) % PARTS
+    weights, bias = np.zeros(BUCKETS), 0.0
+    for left_out in range(PARTS):
+        model = train_one([text for text, x in zip(texts, part) if x != left_out], toxic[part != left_out])
+        odds = Scorer(model).odds([text for text, x in zip(texts, part) if x == left_out])
+        factor, summand = scale(odds, toxic[part == left_out])
+        weights += factor * model.weights / PARTS
+        bias += (factor * model.bias + summand) / PARTS
+    return Model(weights, bias)
 
 
 def held_out(id_col: str) -> Column:
