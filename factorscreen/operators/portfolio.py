@@ -20,13 +20,9 @@ PICK_COPIES = 64
 
 
 def trade_pnl(entry_price: Column, exit_price: Column) -> Column:
-    """``exit / entry - 1``; 0 unless the entry price is positive; missing
-    when the exit price is missing."""
-    return (
-        F.when(exit_price.isNull(), F.lit(None).cast("double"))
-        .when(entry_price > 0, exit_price / entry_price - 1)
-        .otherwise(F.lit(0.0))
-    )
+    """``exit / entry - 1``; 0 unless the entry price is positive, even
+    without an exit price; else missing when the exit price is missing."""
+    return F.when(entry_price > 0, exit_price / entry_price - 1).otherwise(F.lit(0.0))
 
 
 def unique_name_codes(master: DataFrame) -> DataFrame:
@@ -147,12 +143,9 @@ def new_trades(rebalanced: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def mark_to_market(positions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Return since entry of every open position, in percent."""
-    ret = (
-        F.when(F.col("price").isNull(), F.lit(None).cast("double"))
-        .when(F.col("entry_price") > 0, (F.col("price") / F.col("entry_price") - 1) * 100)
-        .otherwise(F.lit(0.0))
-    )
+    """Return since entry of every open position, in percent, by the rules of
+    :func:`trade_pnl`."""
+    ret = trade_pnl(F.col("entry_price"), F.col("price")) * 100
     return positions.join(prices.select("code", "price"), "code", "left").select(
         "portfolio_id", "strategy", "code", "entry_price", "price", ret.alias("return_pct")
     )
@@ -188,6 +181,14 @@ def holding_spells(picks: DataFrame, dates: DataFrame, prices: DataFrame) -> Dat
         .groupBy("strategy", "code", "run")
         .agg(F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
     )
+    return price_spells(spells, days, prices).select(
+        "strategy", "code", "entry_date", "entry_price", "exit_date", "exit_price", "pnl"
+    )
+
+
+def price_spells(spells: DataFrame, days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Adds the entry and exit dates, prices and return to spells that are
+    given by ``code, first_idx, last_idx`` on the run-date index ``days``."""
     entry_days = days.select(F.col("idx").alias("first_idx"), F.col("as_of").alias("entry_date"))
     exit_days = days.select(F.col("idx").alias("exit_idx"), F.col("as_of").alias("exit_date"))
     px = prices.select("as_of", "code", "price")
@@ -199,14 +200,8 @@ def holding_spells(picks: DataFrame, dates: DataFrame, prices: DataFrame) -> Dat
         .join(exit_days, "exit_idx", "left")
         .join(entry_px, ["entry_date", "code"], "left")
         .join(exit_px, ["exit_date", "code"], "left")
-        .select(
-            "strategy",
-            "code",
-            "entry_date",
-            "entry_price",
-            "exit_date",
-            "exit_price",
-            F.when(F.col("exit_date").isNotNull(), trade_pnl(F.col("entry_price"), F.col("exit_price"))).alias("pnl"),
+        .withColumn(
+            "pnl", F.when(F.col("exit_date").isNotNull(), trade_pnl(F.col("entry_price"), F.col("exit_price")))
         )
     )
 

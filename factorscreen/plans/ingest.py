@@ -107,26 +107,45 @@ def report_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_STORE_KEY = ("code", "period_end", "income_announced", "balance_announced")
 
 
+def _merge_versions(store: TableStore, table: str, incoming: DataFrame) -> DataFrame:
+    """Merge statement versions into a stored table and return all of it.
+
+    A version is known by its code, period and announcement date; of a repeated
+    one the newest delivery counts.  Only the periods of ``incoming`` are
+    written again.
+    """
+    key, figures = incoming.columns[:3], incoming.columns[3:]
+    periods = incoming.select("period_end").distinct()
+    rows = incoming.withColumn("delivery", F.lit(1))
+    if store.exists(table):
+        held = store.read(table, "period_end date").join(periods, "period_end", "left_semi")
+        rows = rows.unionByName(held.withColumn("delivery", F.lit(0)))
+    newest = rows.groupBy(*key).agg(F.max(F.struct("delivery", *figures)).alias("newest"))
+    store.save(newest.select(*key, *[f"newest.{c}" for c in figures]), table, scope_values=periods)
+    return store.read(table, "period_end date")
+
+
 def report_store_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge landed report versions into the point-in-time report store.
 
-    The incoming rows of a report (``code, period_end``) replace all stored ones,
-    so a balance sheet that arrives late completes its row, a correction wins
-    over the old figure, and merging the same input again changes nothing.
-    Rows whose code is not six digits are set aside.
+    Income and balance versions are stored on their own, so a delivery may hold
+    any part of them: stored versions stay, a balance sheet that arrives late
+    completes its rows, a correction of a version wins over the old figures, and
+    merging the same input again changes nothing.  The store pairs them anew for
+    the delivered periods.  Rows whose code is not six digits are set aside.
     """
     store = store or TableStore.for_source(spark, data_dir)
-    income = rp.income_typed(read_raw(spark, data_dir, "income_reports"))
-    balance = rp.balance_typed(read_raw(spark, data_dir, "balance_reports"))
-    incoming, rejected = rp.report_store_rows(income, balance)
-    table = "report_store"
-    rows = incoming
-    if store.exists(table):
-        reports = incoming.select("code", "period_end").distinct()
-        rows = store.read(table).join(reports, ["code", "period_end"], "left_anti").unionByName(incoming)
-    store.save(rejected, "report_store_quarantine")
-    store.save(rows, table, partition_by=("period_end",))
-    return store.read(table).select(*REPORT_STORE_KEY, "revenue", "net_profit", "debt_ratio")
+    income = rp.income_versions(rp.income_typed(read_raw(spark, data_dir, "income_reports")))
+    balance = rp.balance_versions(rp.balance_typed(read_raw(spark, data_dir, "balance_reports")))
+    periods = income.select("period_end").union(balance.select("period_end")).distinct()
+    versions = [
+        _merge_versions(store, table, rows).join(periods, "period_end", "left_semi")
+        for table, rows in (("income_versions", income), ("balance_versions", balance))
+    ]
+    rows, rejected = rp.report_store_rows(*versions)
+    store.save(rejected, "report_store_quarantine", scope_values=periods)
+    store.save(rows, "report_pairs", scope_values=periods)
+    return store.read("report_pairs", "period_end date").select(*REPORT_STORE_KEY, "revenue", "net_profit", "debt_ratio")
 
 
 def dividend_effective(spark: SparkSession, data_dir: str) -> DataFrame:

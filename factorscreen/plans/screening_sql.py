@@ -19,7 +19,8 @@ master AS (
     FROM (SELECT regexp_replace(code, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS c,
                  regexp_replace(name, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS n
           FROM securities)
-  ) WHERE code IS NOT NULL AND code <> '' AND name IS NOT NULL AND name <> ''
+    WHERE c <> ''
+  ) WHERE name IS NOT NULL AND name <> ''
 ),
 master_codes AS (SELECT code, min(name) AS name FROM master GROUP BY code),
 q_norm AS (
@@ -406,7 +407,7 @@ isl AS (
 spells AS (SELECT strategy, code, min(as_of) AS entry_date, max(idx) AS last_idx FROM isl GROUP BY strategy, code, grp),
 ph AS (
   SELECT s.strategy, s.code, s.entry_date, qe.price AS entry_price, nx.as_of AS exit_date, qx.price AS exit_price,
-         CASE WHEN nx.as_of IS NULL OR qx.price IS NULL THEN NULL
+         CASE WHEN nx.as_of IS NULL THEN NULL
               WHEN qe.price > 0 THEN qx.price / qe.price - 1 ELSE 0 END AS pnl
   FROM spells s
   LEFT JOIN rd nx ON nx.idx = s.last_idx + 1

@@ -228,7 +228,7 @@ reb AS (
 
 # Return of a closed trade: missing without an exit price, 0 unless the
 # entry price is positive.
-_PNL = "CASE WHEN price IS NULL THEN NULL WHEN entry_price > 0 THEN price / entry_price - 1 ELSE 0.0 END"
+_PNL = "CASE WHEN entry_price > 0 THEN price / entry_price - 1 ELSE 0.0 END"
 
 PORTFOLIO_UPDATE_SQL = (
     _REBALANCE
@@ -246,7 +246,7 @@ FROM reb WHERE action <> 'kept'"""
 MARK_TO_MARKET_SQL = (
     _REBALANCE
     + """SELECT portfolio_id, strategy, code, entry_price, price,
-       CASE WHEN price IS NULL THEN NULL WHEN entry_price > 0 THEN (price / entry_price - 1) * 100 ELSE 0.0 END AS return_pct
+       CASE WHEN entry_price > 0 THEN (price / entry_price - 1) * 100 ELSE 0.0 END AS return_pct
 FROM reb WHERE action <> 'removed'"""
 )
 
@@ -316,7 +316,7 @@ REPORT_TABLES_SQL = (
 ),
 mtm AS (
   SELECT strategy, code,
-         CASE WHEN price IS NULL THEN NULL WHEN entry_price > 0 THEN (price / entry_price - 1) * 100 ELSE 0.0 END AS r
+         CASE WHEN entry_price > 0 THEN (price / entry_price - 1) * 100 ELSE 0.0 END AS r
   FROM reb WHERE action <> 'removed' AND portfolio_id = 900000000
 )
 SELECT sr.strategy, sr.rank, sr.code, sr.name, {_text("sr.pb")} AS pb, {_text("sr.ttm_yield")} AS ttm_yield,

@@ -12,17 +12,14 @@ def security_master(securities: DataFrame) -> DataFrame:
     """One row per distinct cleaned ``(code, name)`` with its exchange id.
 
     Codes are trimmed and zero-filled to six characters; names are trimmed.
+    Rows with a blank code or name are dropped before the filling, so a blank
+    code never becomes ``000000``.
     Cleaning happens before de-duplication, so padded variants collapse.  A
     code may keep several names (renames, landing variants).
     """
     return (
-        securities.select(clean_code("code").alias("code"), trim_unicode("name").alias("name"))
-        .where(
-            F.col("code").isNotNull()
-            & (F.col("code") != "")
-            & F.col("name").isNotNull()
-            & (F.col("name") != "")
-        )
+        securities.where((trim_unicode("code") != "") & (trim_unicode("name") != ""))
+        .select(clean_code("code").alias("code"), trim_unicode("name").alias("name"))
         .distinct()
         .withColumn("exchange_id", exchange_id("code"))
     )

@@ -131,19 +131,18 @@ def portfolio_stream(
         touched = upsert_daily_quotes(store, quotes_table, rows, m.calendar, batch_id, f"pstream_quarantine_{tag}")
         first = touched.agg(F.min("as_of")).first()[0]
         touched.unpersist()
-        complete = newest(quotes_table, newest(quotes_table))
-        if first is not None and complete is not None and first <= complete:
-            run_days(first, complete, batch_id)
-        # A date applied earlier whose own quotes have just changed.
-        last = newest(manifest_table)
-        if first is not None and last is not None and complete is not None and complete < first <= last:
-            run_days(first, last, batch_id)
+        # Dates applied at the end of earlier input are corrected as well.
+        applicable = (newest(quotes_table, newest(quotes_table)), newest(manifest_table))
+        until = max((day for day in applicable if day is not None), default=None)
+        if first is not None and until is not None and first <= until:
+            run_days(first, until, batch_id)
 
     run_available(file_stream(spark, source, max_files_per_trigger), apply, stream_checkpoint(store, manifest_table))
-    last, seen = newest(manifest_table), newest(quotes_table)
-    if seen is not None and (last is None or last < seen):
-        run_days(last + dt.timedelta(days=1) if last else start, seen, -1)
-        last = seen
+    # The input has ended, so every run date is complete, also one without quotes.
+    last, final = newest(manifest_table), m.dates().agg(F.max("as_of")).first()[0]
+    if newest(quotes_table) is not None and (last is None or last < final):
+        run_days(last + dt.timedelta(days=1) if last else start, final, -1)
+        last = final
     if last is None:
         return spark.createDataFrame(
             [],

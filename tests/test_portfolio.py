@@ -67,9 +67,12 @@ def test_turnover(spark):
 
 
 def test_pnl_rules(spark):
-    df = spark.createDataFrame([(0.0, 12.0), (10.0, None), (None, 5.0), (10.0, 12.0)], "e double, x double")
+    df = spark.createDataFrame(
+        [(0.0, 12.0), (10.0, None), (None, 5.0), (10.0, 12.0), (None, None), (0.0, None)], "e double, x double"
+    )
     got = [r[0] for r in df.select(trade_pnl(F.col("e"), F.col("x"))).collect()]
     assert got[0] == 0.0 and got[1] is None and got[2] == 0.0 and got[3] == pytest.approx(0.2)
+    assert got[4:] == [0.0, 0.0]
 
 
 def test_rebalance_law(spark):

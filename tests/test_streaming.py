@@ -2,12 +2,16 @@ import datetime as dt
 import os
 import tempfile
 
-import pyarrow.parquet as pq
+import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from factorscreen.config import DAILY_RUN
+from factorscreen.operators.portfolio import holding_spells
 from factorscreen.plans import ingest, portfolio
+from factorscreen.plans.inputs import market
 from factorscreen.sources.store import TableStore
 from factorscreen.streaming.holdings import holding_check_stream
 from factorscreen.streaming.portfolio import portfolio_stream
@@ -70,6 +74,29 @@ def test_portfolio_stream_equals_position_history(spark, data_root):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_late_quotes_correct_open_positions(spark, data_root, store):
+    """A late quote changes the entry price of a position that is still open."""
+    data_dir = os.path.join(data_root, "odd")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    quotes = pq.read_table(os.path.join(data_dir, "quote_snapshots.parquet"))
+    quotes = quotes.filter(pc.greater_equal(quotes["as_of"], START))
+    pq.write_table(quotes, os.path.join(landing, "1.parquet"))
+    first = portfolio_stream(spark, data_dir, START, END, store=store, source_path=landing)
+    held = first.where("exit_date is null").orderBy("code").first()
+    assert held is not None
+    late = quotes.filter(pc.and_(pc.equal(quotes["as_of"], held["entry_date"]), pc.equal(quotes["code"], held["code"]))).slice(0, 1)
+    fetched = pa.array([dt.datetime(2025, 6, 1)], late.schema.field("fetched_at").type)
+    late = late.set_column(late.schema.get_field_index("fetched_at"), "fetched_at", fetched)
+    late = late.set_column(late.schema.get_field_index("price"), "price", pa.array(["7777"], late.schema.field("price").type))
+    pq.write_table(late, os.path.join(landing, "2.parquet"))
+    streamed = portfolio_stream(spark, data_dir, START, END, store=store, source_path=landing)
+    m = market(spark, data_dir, START, END, DAILY_RUN)
+    m.raw = lambda name, raw=m.raw: spark.read.parquet(landing) if name == "quote_snapshots" else raw(name)
+    batch = holding_spells(portfolio.history_picks(m, DAILY_RUN), m.dates(), m.quotes)
+    assert streamed.where(F.col("entry_price") == 77.77).count() == 1
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_holding_stream_checks_each_list_once(spark, data_root, store):
     data_dir = os.path.join(data_root, "sf0.001")
     got = holding_check_stream(spark, data_dir, store=store)
