@@ -57,46 +57,59 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def dividend_candidate(cfg: ScreenConfig) -> Column:
-    """Every dividend rule except the yield test."""
+def dividend_conditions(cfg: ScreenConfig) -> list[tuple[str | None, Column]]:
+    """Every dividend rule except the yield test, each with the name of the
+    threshold that it compares with, if any."""
     conds = [
-        F.col("valuation") < cfg.valuation_formula_max,
-        F.col("cash_flow_growth") > 0,
-        F.col("market_cap_100m") > cfg.market_cap_min_yi,
-        F.col("debt_ratio") < cfg.debt_ratio_max,
-        F.col("avg_net_margin") > cfg.avg_net_profit_margin_min,
-        F.col("profit_cagr") > cfg.profit_cagr_min,
-        F.col("revenue_streak"),
-        F.col("profit_streak"),
+        ("valuation_formula_max", F.col("valuation") < cfg.valuation_formula_max),
+        (None, F.col("cash_flow_growth") > 0),
+        ("market_cap_min_yi", F.col("market_cap_100m") > cfg.market_cap_min_yi),
+        ("debt_ratio_max", F.col("debt_ratio") < cfg.debt_ratio_max),
+        ("avg_net_profit_margin_min", F.col("avg_net_margin") > cfg.avg_net_profit_margin_min),
+        ("profit_cagr_min", F.col("profit_cagr") > cfg.profit_cagr_min),
+        (None, F.col("revenue_streak")),
+        (None, F.col("profit_streak")),
     ]
     if cfg.require_continuous_growth:
-        conds.append(F.col("dual_streak"))
-    return _all(conds)
+        conds.append((None, F.col("dual_streak")))
+    return conds
 
 
-def dividend_pick(cfg: ScreenConfig) -> Column:
-    return dividend_candidate(cfg) & F.coalesce(F.col("ttm_yield") > cfg.dividend_yield_min, F.lit(False))
+def dividend_pick_conditions(cfg: ScreenConfig) -> list[tuple[str | None, Column]]:
+    return [*dividend_conditions(cfg), ("dividend_yield_min", F.col("ttm_yield") > cfg.dividend_yield_min)]
 
 
-def growth_pick(cfg: ScreenConfig) -> Column:
+def growth_conditions(cfg: ScreenConfig) -> list[tuple[str | None, Column]]:
     """Technology stocks with fast, steady growth.  PE must sit below both
     CAGRs, each compared on its own; the yield is not tested."""
     conds = [
-        F.col("market_cap_100m") > cfg.market_cap_min_yi,
-        F.col("industry").isin(*TECH_INDUSTRIES),
-        F.col("debt_ratio") < cfg.debt_ratio_max,
-        F.col("avg_roe") > cfg.growth_roe_min,
-        F.col("avg_net_margin") > cfg.avg_net_profit_margin_min,
-        F.col("profit_cagr") > cfg.growth_profit_cagr_min,
-        F.col("revenue_cagr") > cfg.growth_revenue_cagr_min,
-        F.col("revenue_streak"),
-        F.col("profit_streak"),
-        F.col("pe") < F.col("profit_cagr"),
-        F.col("pe") < F.col("revenue_cagr"),
+        ("market_cap_min_yi", F.col("market_cap_100m") > cfg.market_cap_min_yi),
+        (None, F.col("industry").isin(*TECH_INDUSTRIES)),
+        ("debt_ratio_max", F.col("debt_ratio") < cfg.debt_ratio_max),
+        ("growth_roe_min", F.col("avg_roe") > cfg.growth_roe_min),
+        ("avg_net_profit_margin_min", F.col("avg_net_margin") > cfg.avg_net_profit_margin_min),
+        ("growth_profit_cagr_min", F.col("profit_cagr") > cfg.growth_profit_cagr_min),
+        ("growth_revenue_cagr_min", F.col("revenue_cagr") > cfg.growth_revenue_cagr_min),
+        (None, F.col("revenue_streak")),
+        (None, F.col("profit_streak")),
+        (None, F.col("pe") < F.col("profit_cagr")),
+        (None, F.col("pe") < F.col("revenue_cagr")),
     ]
     if cfg.require_continuous_growth:
-        conds.append(F.col("dual_streak"))
-    return _all(conds)
+        conds.append((None, F.col("dual_streak")))
+    return conds
+
+
+def dividend_candidate(cfg: ScreenConfig) -> Column:
+    return _all([c for _, c in dividend_conditions(cfg)])
+
+
+def dividend_pick(cfg: ScreenConfig) -> Column:
+    return _all([c for _, c in dividend_pick_conditions(cfg)])
+
+
+def growth_pick(cfg: ScreenConfig) -> Column:
+    return _all([c for _, c in growth_conditions(cfg)])
 
 
 def rule_checks(cfg: ScreenConfig) -> Column:

@@ -59,6 +59,15 @@ def quote_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return qt.flatten_quote_payloads(read_raw(spark, data_dir, "quote_payloads"))
 
 
+def quote_refetch_list(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stocks to fetch again: requested on a day but returned by no response.
+    Responses that are not valid JSON go to a quarantine table."""
+    store = store or TableStore.for_source(spark, data_dir)
+    responses, unreadable = qt.split_payloads(read_raw(spark, data_dir, "quote_payloads"))
+    store.save(unreadable, "quote_payload_quarantine")
+    return qt.refetch_list(responses)
+
+
 def quote_daily(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorscreen.functions import clean_code, is_six_digits, parse_plain_number, trim_unicode
+from factorscreen.sources.run_documents import is_json
 
 QUOTE_COLUMNS = ("as_of", "code", "name", "price", "pe", "pb", "market_cap", "fetched_at")
 
@@ -128,3 +129,42 @@ def flatten_quote_payloads(payloads: DataFrame) -> DataFrame:
         F.col("f23").alias("pb"),
         F.col("f20").alias("market_cap"),
     )
+
+
+def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(responses, unreadable)``: each response once, with ``readable`` telling
+    whether it has a body in valid JSON, and those with another body."""
+    once = payloads.dropDuplicates(["as_of", "response_id"])
+    responses = once.withColumn("readable", F.coalesce(is_json(F.col("body"), allow_nan=False), F.lit(False)))
+    return responses, responses.where(~F.col("readable") & F.col("body").isNotNull()).drop("readable")
+
+
+def refetch_list(responses: DataFrame) -> DataFrame:
+    """``as_of, code, requests, unanswered``: stocks requested on a day that none
+    of its responses returned.
+
+    ``responses``: those of :func:`split_payloads`.  ``unanswered`` counts the
+    requests whose response returned no stock at all.  What each response asked
+    for and returned is put side by side as counts, so one grouping decides, and
+    a stock that is requested all day long is combined before the shuffle.
+    """
+    ids = F.filter(F.split("secids", ","), lambda x: x.contains("."))
+    asked = F.array_distinct(F.transform(ids, lambda x: clean_code(F.regexp_replace(x, r"^[^.]*\.", ""))))
+    body = F.from_json(F.when(F.col("readable"), F.col("body")), "data struct<diff: array<struct<f12: string>>>")
+    found = F.coalesce(F.transform(body["data"]["diff"], lambda x: clean_code(x["f12"])), F.array().cast("array<string>"))
+    entry = lambda code, asked, empty, found: F.struct(
+        code.alias("code"), F.lit(asked).alias("asked"), empty.cast("int").alias("empty"), F.lit(found).alias("found")
+    )
+    sides = responses.select("as_of", asked.alias("asked"), found.alias("found")).select(
+        "as_of",
+        F.inline(
+            F.concat(
+                F.transform(F.coalesce("asked", F.array().cast("array<string>")), lambda c: entry(c, 1, F.size("found") == 0, 0)),
+                F.transform("found", lambda c: entry(c, 0, F.lit(False), 1)),
+            )
+        ),
+    )
+    totals = sides.groupBy("as_of", "code").agg(*[F.sum(c).alias(c) for c in ("asked", "empty", "found")])
+    return totals.where("asked > 0 AND found = 0").select(
+        "as_of", "code", F.col("asked").alias("requests"), F.col("empty").alias("unanswered")
+    )

@@ -39,11 +39,11 @@ diff map<string, struct<added: array<string>, removed: array<string>>>
 DIFF_ITEM_SCHEMA = "name string, entry_price double, exit_price double, pnl double"
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is one JSON value, apart from bare ``NaN`` numbers."""
+def is_json(text: Column, allow_nan: bool = True) -> Column:
+    """Whether ``text`` is one JSON value, bare ``NaN`` numbers allowed or not."""
     # The parser ignores what follows a value.  Within brackets and within
     # braces it doesn't: no text can close both.
-    plain = F.regexp_replace(text, BARE_NAN, "$1null")
+    plain = F.regexp_replace(text, BARE_NAN, "$1null") if allow_nan else text
     listed = F.try_parse_json(F.concat(F.lit("["), plain, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"value":'), plain, F.lit("}")))
     element = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
