@@ -8,7 +8,9 @@ shingles that the text really holds is counted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +19,42 @@ from pyspark.sql import DataFrame
 from factorscreen.llm.batches import ROW, map_texts
 from factorscreen.llm.shingles import LETTERS, shingle_hashes, word_hashes
 
-#: Short notices by which texts name their licence.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-long": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
+#: Ways in which texts name their licence, besides the notices written out in full.
+PHRASES = (
+    "under {}",
+    "licensed under {}",
+    "released under {}",
+    "distributed under {}",
+    "terms of {}",
+    "This work is licensed under {}",
+)
+
+
+def read_notices(text: str) -> dict[str, list[str]]:
+    """Notices of each licence from ``text``.
+
+    A paragraph describes a licence: its SPDX identifier in brackets and its
+    names, separated by semicolons, then one notice a line.
+    """
+    found = {}
+    for paragraph in text.strip().split("\n\n"):
+        head, *notices = paragraph.splitlines()
+        license, names = head[1:].split("]")
+        named = [phrase.format(name.strip()) for name in names.split(";") if name.strip() for phrase in PHRASES]
+        found[license] = [*notices, f"SPDX-License-Identifier: {license}", *named]
+    return found
+
+
+TEMPLATES = read_notices(Path(__file__).with_name("license_notices.txt").read_text("utf-8"))
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: A window that shares 80 % of its shingles with a template's agrees in one of
-#: eight bands of two hashes with probability 1 - (1 - 0.64) ** 8 = 0.9997.
+#: Two windows with 80 % of their shingles in common (two thirds of those in
+#: either) agree in one of eight bands of two hashes with probability
+#: 1 - (1 - 0.44) ** 8 = 0.99.  A notice has many windows, of half its length or
+#: less and of at most MAX_WINDOW shingles; one that agrees is enough.
 BANDS, ROWS = 8, 2
+MAX_WINDOW = 16
+LOW_BITS = np.uint64((1 << 18) - 1)
 ODD = np.uint64(0xD6E8FEB86659FD93)
 #: Words by which a match may be shifted inside of a text.
 SLACK = 4
@@ -45,8 +62,13 @@ SLACK = 4
 
 def signatures(shingles: np.ndarray, windows: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
     """``(band, window, keys)``: the band's key of the window of so many shingles
-    that starts at each place; ``windows`` are ascending powers of two."""
+    that starts at each place; ``windows`` are ascending powers of two.
+
+    Single shingles agree in all bands or in none, so only the first has them."""
     for band in range(BANDS):
+        windows = [w for w in windows if w > 1 or not band]
+        if not windows:
+            break
         keys = {w: np.zeros(max(0, len(shingles) - w + 1), np.uint64) for w in windows}
         for row in range(ROWS):
             salt = np.uint64(0x9E3779B97F4A7C15 * (1 + band * ROWS + row) % (1 << 64))
@@ -62,66 +84,98 @@ def signatures(shingles: np.ndarray, windows: list[int]) -> Iterator[tuple[int,
 
 
 class Templates:
-    """Index of templates by the band keys of their windows."""
-
-    def __init__(self, templates: Mapping[str, str]):
-        self.names = list(templates)
-        self.shingles = [shingle_hashes(word_hashes(t.encode(), LETTERS), SHINGLE_WORDS) for t in templates.values()]
-        #: By window size and band: sorted keys, and the template windows that have each.
-        self.index: dict[tuple[int, int], tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = {}
-        sizes = [1 << (len(own).bit_length() - 1) if len(own) else 0 for own in self.shingles]
-        self.windows = sorted(set(sizes) - {0})
-        held: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = {}
-        for i, (own, size) in enumerate(zip(self.shingles, sizes)):
-            for band, window, keys in signatures(own, [size] if size else []):
+    """Index of the notices of each licence by the band keys of their windows."""
+
+    def __init__(self, templates: Mapping[str, Sequence[str]]):
+        self.names: list[str] = []
+        self.shingles: list[np.ndarray] = []
+        #: Hashes of a notice's numbers, which tell versions of a licence apart.
+        self.numbers: list[np.ndarray] = []
+        #: By words in a shingle: window sizes.
+        self.windows: dict[int, list[int]] = {}
+        held: dict[tuple[int, int, int], dict[int, list[tuple[int, int]]]] = {}
+        for name, notice in ((name, notice.encode()) for name, notices in templates.items() for notice in notices):
+            words = word_hashes(notice, LETTERS)
+            if not len(words):
+                continue
+            size = min(len(words), SHINGLE_WORDS)
+            own = shingle_hashes(words, size)
+            window = min(MAX_WINDOW, 1 << max(0, (len(own) // 2).bit_length() - 1))
+            self.windows[size] = sorted({window, *self.windows.get(size, [])})
+            for band, _, keys in signatures(own, [window]):
                 for at, key in enumerate(keys.tolist()):
-                    held.setdefault((window, band), {}).setdefault(key, []).append((i, at))
-        self.index = {k: (np.array(sorted(v), np.uint64), v) for k, v in held.items()}
+                    held.setdefault((size, window, band), {}).setdefault(key, []).append((len(self.names), at))
+            self.names.append(name)
+            self.shingles.append(own)
+            self.numbers.append(word_hashes(b" ".join(re.findall(rb"[a-z]*[0-9][a-z0-9]*", notice.lower())), LETTERS))
+        #: By shingle, window and band: the windows of notices that have each key,
+        #: and which low bits these keys have.
+        self.index: dict[tuple[int, int, int], tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = {}
+        for place, keys in held.items():
+            bits = np.zeros(int(LOW_BITS) + 1, bool)
+            bits[np.array(list(keys), np.uint64) & LOW_BITS] = True
+            self.index[place] = bits, keys
+
+    def _candidates(self, shingles: np.ndarray, size: int) -> set[tuple[int, int]]:
+        """``(notice, place)``: where a notice would begin by a window that agrees in a band."""
+        starts: set[tuple[int, int]] = set()
+        for band, window, found in signatures(shingles, self.windows[size]):
+            bits, held = self.index[size, window, band]
+            places = np.flatnonzero(bits[found & LOW_BITS])
+            for place, key in zip(places.tolist(), found[places].tolist()):
+                starts.update((i, place - offset) for i, offset in held.get(key, ()))
+        return starts
 
     def search(self, texts: list[bytes]) -> list[tuple[int, str, int, int, float]]:
-        """``(text, template, first word, word behind, containment)`` of each notice found.
+        """``(text, licence, first word, word behind, containment)`` of each notice found.
 
         All texts are searched as one row of shingles; matches are then
-        verified within their own text.
+        verified within their own text.  Of notices found at the same words
+        the one that matches most of them counts.
         """
-        parts = [shingle_hashes(word_hashes(text, LETTERS), SHINGLE_WORDS) for text in texts]
-        bounds = np.cumsum([0, *map(len, parts)])
-        shingles = np.concatenate(parts)
-        starts: set[tuple[int, int, int]] = set()
-        for band, window, found in signatures(shingles, self.windows):
-            known, held = self.index[window, band]
-            near = np.minimum(np.searchsorted(known, found), len(known) - 1)
-            at = np.flatnonzero(known[near] == found)
-            of = np.searchsorted(bounds, at, side="right") - 1
-            for place, text in zip(at.tolist(), of.tolist()):
-                starts.update((text, i, place - offset) for i, offset in held[int(found[place])])
-        matches: list[tuple[int, str, int, int, float]] = []
-        for text, i, start in sorted(starts):
-            own, (low, high) = self.shingles[i], bounds[text : text + 2].tolist()
-            near = max(low, start - SLACK)
-            around = shingles[near : min(high, max(0, start + len(own) + SLACK))]
-            share = float(np.isin(own, around).mean())
-            if share >= SIMILARITY:
+        words = [word_hashes(text, LETTERS) for text in texts]
+        matches: dict[int, list[tuple[int, float, int, int, int]]] = {}
+        for size in self.windows:
+            parts = [shingle_hashes(x, size) for x in words]
+            bounds = np.cumsum([0, *map(len, parts)])
+            shingles = np.concatenate(parts)
+            for i, start in self._candidates(shingles, size):
+                own = self.shingles[i]
+                # The middle of a notice lies in the text that holds it.
+                text = int(np.searchsorted(bounds, min(max(start + len(own) // 2, 0), len(shingles) - 1), side="right")) - 1
+                low, high = bounds[text : text + 2].tolist()
+                near = max(low, start - SLACK)
+                around = shingles[near : min(high, start + len(own) + SLACK)]
+                shared = np.isin(own, around)
+                if shared.mean() < SIMILARITY:
+                    continue
                 hit = int(np.isin(around, own).argmax())
-                start = near + hit - int((own == around[hit]).argmax())
-                first = max(0, start - low)
-                match = (text, self.names[i], first, start - low + len(own) + SHINGLE_WORDS - 1, share)
-                if matches and matches[-1][:2] == match[:2] and first < matches[-1][3]:
-                    matches[-1] = max(matches[-1], match, key=lambda m: m[4])
-                else:
-                    matches.append(match)
-        return matches
+                start = near - low + hit - int((own == around[hit]).argmax())
+                first, behind = max(0, start), min(len(words[text]), start + len(own) + size - 1)
+                if np.isin(self.numbers[i], words[text][first : behind + SLACK]).all():
+                    match = (-int(shared.sum()) - size, -float(shared.mean()), i, first, behind)
+                    matches.setdefault(text, []).append(match)
+        found = []
+        for text, candidates in matches.items():
+            taken = np.zeros(len(words[text]), bool)
+            for _, share, i, first, behind in sorted(candidates):
+                if taken[first:behind].mean() < 0.5:
+                    taken[first:behind] = True
+                    found.append((text, self.names[i], first, behind, -share))
+        return sorted(found, key=lambda x: (x[0], x[2]))
 
 
 def find_licenses(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[str, str] = TEMPLATES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[str, Sequence[str]] = TEMPLATES
 ) -> DataFrame:
     """``doc_id, license, start_word, end_word, containment`` for each notice in each text.
 
     Words are runs of letters and digits, compared without case.  A notice
-    counts if the text holds at least 80 % of the template's five-word shingles
-    around one place; a template of fewer words is a single shingle.  Null and
-    empty texts have none; a repeated row gives its notices again.
+    counts if the text holds at least 80 % of its five-word shingles around one
+    place, and all of its numbers; a notice of fewer words must stand there whole.
+    ``templates`` gives the notices of each licence.  Null and empty texts have
+    none, and an empty table gives an empty one; a repeated row gives its
+    notices again.
     """
     templates = dict(templates)
 
