@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from factorscreen.llm.batches import map_texts
 from factorscreen.llm.checkpoints import stored
+from factorscreen.llm.row_names import without
 
 SPACES = re.compile(rb"[\x20\x09-\x0D]+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -66,19 +67,18 @@ def _recipes():
     return score
 
 
-def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256, row_tag``.
 
     Texts are equal when identical after each run of ASCII white space is
     replaced by one space; a null text counts as empty.  Of equal texts the
     row with the smallest id stays (rows without an id come last); of repeated
-    rows with that id only one is ``kept``.  ``row_tag`` numbers the rows of
-    ``docs`` as ``monotonically_increasing_id`` does.  An empty table gives an
+    rows with that id only one is ``kept``.  ``row_tag`` is the column ``row_col``,
+    which must differ in every row, or else a number.  An empty table gives an
     empty result; other columns are not read.
     """
-    tagged = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row_tag")
-    )
+    tag = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    tagged = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), tag.alias("row_tag"))
     schema = "text_sha256 string, recipe array<binary>, chunks array<binary>"
     cut = map_texts(tagged, ["doc_id", "row_tag"], "text", schema, _recipes)
     recipes = stored(cut.select("doc_id", "row_tag", "text_sha256", "recipe"))
@@ -115,9 +115,6 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`find_copies` keeps, all columns as they are.
 
-    ``docs`` must be a stored table, whose rows come in the same order each
-    time it is read.
+    ``docs`` must be a Parquet table as read; an empty one stays empty.
     """
-    dropped = find_copies(docs, id_col, text_col).where("not kept").select(F.col("row_tag").alias("__row_tag"))
-    tagged = docs.withColumn("__row_tag", F.monotonically_increasing_id())
-    return tagged.join(dropped, "__row_tag", "left_anti").select(*[tagged[c] for c in docs.columns])
+    return without(docs, lambda named, row: find_copies(named, id_col, text_col, row).where("not kept").select("row_tag"))

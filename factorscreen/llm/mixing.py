@@ -138,7 +138,7 @@ def mix(
     )
 
 
-def document_levels(text_col: str = "text") -> dict[str, Column]:
+def document_levels(text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> dict[str, Column]:
     """Tree of a documents table: long or short form, language, source."""
     form = F.when(F.octet_length(text_col) >= LONG_FORM_BYTES, "long").otherwise("short")
-    return {"domain": form, "lang": F.col("lang"), "source": F.col("source")}
+    return {"domain": form, "lang": F.col(lang_col), "source": F.col(source_col)}

@@ -21,6 +21,7 @@ from factorscreen.llm.batches import map_texts
 from factorscreen.llm.checkpoints import stored
 from factorscreen.llm.components import connected_components
 from factorscreen.llm.hamming_tree import build, route, spanning_links
+from factorscreen.llm.row_names import without
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -100,6 +101,7 @@ def near_duplicates(
     text_col: str = "text",
     size: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, fingerprint, component_id, kept, row_tag``.
 
@@ -107,11 +109,11 @@ def near_duplicates(
     linked; ``component_id`` is the smallest id reachable over links.  A null
     text counts as empty, and all texts without words share fingerprint 0.
     One row of each component is ``kept``: of those with its smallest id, the
-    first.  ``row_tag`` numbers rows as ``monotonically_increasing_id`` does.
+    first.  ``row_tag`` is the column ``row_col``, which must differ in every
+    row, or else a number.
     """
-    tagged = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row_tag")
-    )
+    tag = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    tagged = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), tag.alias("row_tag"))
     marked = stored(fingerprints(tagged, ["doc_id", "row_tag"], "text", size))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_tag")).alias("first")
     distinct = stored(marked.groupBy("fingerprint").agg(first))
@@ -132,9 +134,8 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, all columns as they are.
 
-    ``docs`` must be a stored table, whose rows come in the same order each
-    time it is read.
+    ``docs`` must be a Parquet table as read; an empty one stays empty.
     """
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col("row_tag").alias("__row_tag"))
-    tagged = docs.withColumn("__row_tag", F.monotonically_increasing_id())
-    return tagged.join(dropped, "__row_tag", "left_anti").select(*[tagged[c] for c in docs.columns])
+    return without(
+        docs, lambda named, row: near_duplicates(named, id_col, text_col, row_col=row).where("not kept").select("row_tag")
+    )
