@@ -21,6 +21,7 @@ from factorscreen.operators import screens
 from factorscreen.operators.fundamentals import MODE_FIXED, MODE_LATEST
 from factorscreen.plans.inputs import MarketData, market
 from factorscreen.plans.portfolio import prior_state
+from factorscreen.sources.deliveries import outdated_dates
 from factorscreen.sources.run_documents import parse_documents
 from factorscreen.sources.store import TableStore
 
@@ -141,17 +142,15 @@ def daily_screen_run(
     return results.select(*DAILY_COLUMNS)
 
 
-def _unwritten_years(store: TableStore, table: str, dates: DataFrame) -> list[int]:
-    """Calendar years that still hold run dates without a committed run."""
-    todo = _missing_dates(store, table, dates)
-    return sorted(r[0] for r in todo.select(F.year("as_of")).distinct().collect())
-
-
-def _missing_dates(store: TableStore, table: str, dates: DataFrame) -> DataFrame:
-    """Run dates without a committed run."""
+def _open_dates(store: TableStore, table: str, dates: DataFrame, outdated: DataFrame) -> DataFrame:
+    """Run dates without a committed run, or whose newest one is outdated."""
     if not store.exists(table):
         return dates
-    return dates.join(store.committed_runs(table, "as_of date").select("as_of").distinct(), "as_of", "left_anti")
+    done = store.committed_runs(table, "as_of date").groupBy("as_of").agg(F.max("committed_at").alias("done_at"))
+    current = done.join(outdated, "as_of", "left").where(
+        F.col("outdated_at").isNull() | (F.col("done_at") > F.col("outdated_at"))
+    )
+    return dates.join(current, "as_of", "left_anti")
 
 
 def screen_history_backfill(
@@ -165,20 +164,23 @@ def screen_history_backfill(
     """Screen results of every trading day of the history, written by
     ``as_of`` one calendar year per commit.  A restart after a stop resumes
     at the first date without a committed run; each year is one job over
-    its open dates, not a loop over days.  Every configuration has a table of
-    its own."""
+    its open dates, not a loop over days.  Dates that a later delivery touches
+    are computed again (see ``outdated_dates``).  Every configuration has a
+    table of its own."""
     store = store or TableStore.for_source(spark, data_dir)
     rules = hashlib.sha1(repr(config).encode()).hexdigest()[:8]
     table = f"history_results_{start:%Y%m%d}_{end:%Y%m%d}_{rules}"
-    m = market(spark, data_dir, start, end, config)
-    dates = m.dates()
-    for year in _unwritten_years(store, table, dates):
+    dates = market(spark, data_dir, start, end, config).dates()
+    outdated = outdated_dates(store, f"{table}_inputs", data_dir, dates)
+    todo = _open_dates(store, table, dates, outdated)
+    for year in sorted(r[0] for r in todo.select(F.year("as_of")).distinct().collect()):
         lo, hi = max(start, dt.date(year, 1, 1)), min(end, dt.date(year, 12, 31))
         part = market(spark, data_dir, lo, hi, config)
-        part_dates = _missing_dates(store, table, part.dates())
+        part_dates = _open_dates(store, table, part.dates(), outdated)
         results = screens.screen_results(part.factors(config, part_dates), config)
         store.save(results, table, scope_values=part_dates)
-    return store.read(table, "as_of date").select("as_of", "strategy", "rank", "code", "name", "pb", "ttm_yield")
+    written = store.read(table, "as_of date").join(F.broadcast(dates.select("as_of")), "as_of", "left_semi")
+    return written.select("as_of", "strategy", "rank", "code", "name", "pb", "ttm_yield")
 
 
 def run_export(

@@ -4,10 +4,15 @@ are not read) and what whole runs record."""
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from factorscreen.config import DAILY_RUN
 from factorscreen.operators.screens import screen_results
+from factorscreen.plans.daily import screen_history_backfill
 from factorscreen.plans.holdings import holding_check_run
 from factorscreen.plans.inputs import market
+from factorscreen.sources.deliveries import SCREEN_TABLES
+from factorscreen.sources.tables import read_raw
 
 
 def plan_text(df) -> str:
@@ -36,3 +41,33 @@ def test_holding_check_records_its_run(spark, store, data_root):
     assert run.checks == checked.count() > 0
     assert run.sell_alerts == checked.where("not passed").count()
     assert run.candidate_report_dates[0] == "20241231" and "debt_ratio_max" in run.thresholds
+
+
+def test_backfill_redoes_the_dates_that_a_delivery_touches(spark, store, data_root, tmp_path):
+    source, start, end = os.path.join(data_root, "odd"), dt.date(2024, 12, 2), dt.date(2024, 12, 31)
+    for name in SCREEN_TABLES:
+        raw = read_raw(spark, source, name)
+        if name == "quote_snapshots":
+            raw = raw.where(F.col("as_of").between(F.lit(start), F.lit(end)))
+        raw.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    run = lambda: sorted(map(tuple, screen_history_backfill(spark, str(tmp_path), start, end, store=store).collect()))
+    table = f"history_results_{start:%Y%m%d}_{end:%Y%m%d}"
+    commits = lambda: next(
+        store.committed_runs(name, "as_of date").groupBy("run_id").agg(F.collect_set("as_of")).collect()
+        for name in os.listdir(f"{store.root}/_commits") if name.startswith(table) and not name.endswith("_inputs")
+    )
+    first = run()
+    assert first and run() == first and len(commits()) == 1
+    # A late fetch says that a picked stock was worth next to nothing that day.
+    day, code = first[-1][0], first[-1][3]
+    quotes = read_raw(spark, str(tmp_path), "quote_snapshots")
+    late = quotes.where((F.col("as_of") == F.lit(day)) & (F.lpad(F.trim("code"), 6, "0") == code)).limit(1)
+    late = late.withColumn("fetched_at", F.lit(dt.datetime(2025, 3, 1))).withColumn("market_cap", F.lit("1"))
+    late.write.mode("append").parquet(f"{tmp_path}/quote_snapshots.parquet")
+    second = run()
+    assert not [r for r in second if r[0] == day and r[3] == code]
+    assert [r for r in second if r[0] != day] == [r for r in first if r[0] != day]
+    assert sorted(len(days) for _, days in commits())[0] == 1 and len(commits()) == 2
+    # Without dividends no stock passes the dividend screen on any date.
+    read_raw(spark, source, "dividend_events").limit(0).write.mode("overwrite").parquet(f"{tmp_path}/dividend_events.parquet")
+    assert not [r for r in run() if r[1] == "dividend"] and len(commits()) == 3
