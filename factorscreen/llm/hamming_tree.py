@@ -26,11 +26,12 @@ class Node:
     outside: Node | int
 
 
-def build(points: np.ndarray, leaf_size: int, depth: int = 64) -> tuple[Node | int, int]:
+def build(points: np.ndarray, leaf_size: int, depth: int = 64, reach: int = 0) -> tuple[Node | int, int]:
     """Tree over distinct ``points`` and its number of leaves.
 
     Leaves are numbered from 0 and hold ``leaf_size`` points or fewer, or lie
-    at ``depth``.
+    at ``depth``.  With a ``reach``, each radius is the one of the middle half
+    that has the fewest points up to ``reach`` bits outside.
     """
     count = 0
 
@@ -40,6 +41,9 @@ def build(points: np.ndarray, leaf_size: int, depth: int = 64) -> tuple[Node | i
             vantage = points[len(points) // 2]
             away = np.bitwise_count(points ^ vantage)
             radius = int(np.median(away))
+            if reach:
+                low, high = np.quantile(away, (0.25, 0.75)).astype(int)
+                radius = min(range(low, high + 1), key=lambda r: np.count_nonzero((away > r) & (away <= r + reach)))
             near = away <= radius
             if near.all():
                 radius -= 1
@@ -51,9 +55,13 @@ def build(points: np.ndarray, leaf_size: int, depth: int = 64) -> tuple[Node | i
     return grow(points, depth), count
 
 
-def route(tree: Node | int, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
+def route(tree: Node | int, points: np.ndarray, reach: int, inward: bool = False) -> Iterator[tuple[int, np.ndarray]]:
     """``(leaf, indices of points)`` for each leaf that can hold something
-    within ``reach`` bits of the points; reach 0 gives each point's own leaf."""
+    within ``reach`` bits of the points; reach 0 gives each point's own leaf.
+
+    ``inward`` sends points near a border only from outside to inside.  Two
+    points within ``reach`` bits still meet in some leaf: where a border parts
+    them, the outer one also goes inside."""
     waiting = [(tree, np.arange(len(points)))]
     while waiting:
         node, index = waiting.pop()
@@ -64,25 +72,22 @@ def route(tree: Node | int, points: np.ndarray, reach: int) -> Iterator[tuple[in
             continue
         away = np.bitwise_count(points[index] ^ node.vantage).astype(np.int16)
         waiting.append((node.inside, index[away <= node.radius + reach]))
-        waiting.append((node.outside, index[away > node.radius - reach]))
+        waiting.append((node.outside, index[away > node.radius - (0 if inward else reach)]))
 
 
-def spanning_links(points: np.ndarray, home: np.ndarray, reach: int, leaf_size: int = 256) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(points: np.ndarray, reach: int, leaf_size: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect whatever the pairs within ``reach`` bits connect.
 
-    ``points`` are distinct; pairs with at least one point where ``home`` is
-    true are found exactly.  Returns ``(point, smallest point of its group)``
+    ``points`` are distinct.  Returns ``(point, smallest point of its group)``
     for each point that isn't its group's smallest: as many links as points,
     however many pairs there are.
     """
-    order = np.argsort(points)
-    points, home = points[order], home[order]
+    points = np.sort(points)
     label = np.arange(len(points))
-    own = np.flatnonzero(home)
-    tree, _ = build(points[own], leaf_size)
-    members = dict(route(tree, points[own], 0))
+    tree, _ = build(points, leaf_size)
+    members = dict(route(tree, points, 0))
     for leaf, queries in route(tree, points, reach):
-        held = own[members[leaf]]
+        held = members[leaf]
         step = max(1, BLOCK_CELLS // len(held))
         for at in range(0, len(queries), step):
             some = queries[at : at + step]

@@ -1,9 +1,9 @@
 """Near duplicates by 64-bit fingerprints of word shingles.
 
-Fingerprints are dealt to shards by a vantage-point tree.  A fingerprint also
-visits each shard whose boundary is within the link distance, so every pair
-is found in the shard of one of its two ends, and a second tree within the
-shard finds it without comparing all pairs.
+Fingerprints are dealt to shards by a vantage-point tree.  A fingerprint just
+outside a border also goes inside, so every pair within the link distance meets
+in some shard, and a second tree within the shard finds it without comparing
+all pairs.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ from factorscreen.llm.row_names import without
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 #: Distinct fingerprints that one shard should hold, and the fingerprints per
-#: shard that the tree of shards is fitted on.
+#: shard that the tree of shards is fitted on: 8 bytes each, so 100 MB on the
+#: driver for ten billion fingerprints.
 SHARD_POINTS, SAMPLE_POINTS = 50_000, 64
-#: Largest tree of shards; beyond it shards grow.
-MAX_SHARDS = 4096
 CHUNK = 1 << 16
 
 
@@ -68,30 +67,27 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     that differ in ``max_bits`` bits or fewer, at most one per fingerprint and shard."""
     spark = distinct.sparkSession
     count = distinct.count()
-    shards = min(MAX_SHARDS, -(-count // SHARD_POINTS))
+    shards = -(-count // SHARD_POINTS)
     wanted = shards * SAMPLE_POINTS
     sample = distinct.sample(min(1.0, 2 * wanted / max(count, 1)), seed=1).limit(wanted).toPandas()["fingerprint"]
-    tree, leaves = build(np.unique(sample.to_numpy(np.int64).view(np.uint64)), SAMPLE_POINTS)
+    tree, _ = build(np.unique(sample.to_numpy(np.int64).view(np.uint64)), SAMPLE_POINTS, reach=max_bits)
     shared = spark.sparkContext.broadcast(tree)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy().view(np.uint64)
-            own = np.empty(len(points), np.int32)
-            for leaf, index in route(shared.value, points, 0):
-                own[index] = leaf
-            for leaf, index in route(shared.value, points, max_bits):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(index), leaf, np.int32)), pa.array(points[index].view(np.int64)), pa.array(own[index] == leaf)],
-                    names=["shard", "fingerprint", "home"],
-                )
+            dealt = list(route(shared.value, points, max_bits, inward=True))
+            if dealt:
+                shard = np.repeat([leaf for leaf, _ in dealt], [len(index) for _, index in dealt]).astype(np.int32)
+                found = points[np.concatenate([index for _, index in dealt])].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(found)], names=["shard", "fingerprint"])
 
     def link(shard: pa.Table) -> pa.Table:
         points = shard["fingerprint"].to_numpy().view(np.uint64)
-        a, b = spanning_links(points, shard["home"].to_numpy(), max_bits)
+        a, b = spanning_links(points, max_bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    dealt = distinct.select("fingerprint").mapInArrow(deal, "shard int, fingerprint long, home boolean")
+    dealt = distinct.select("fingerprint").mapInArrow(deal, "shard int, fingerprint long")
     return dealt.groupBy("shard").applyInArrow(link, "a long, b long")
 
 
