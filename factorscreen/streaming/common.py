@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from factorscreen.sources.store import TableStore
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files at ``path`` with their schema.
 
-    ``path`` is a landing folder of Parquet files; a single ``.parquet``
+    ``path`` is a landing folder of Parquet files, whatever its name; a single
     file is streamed as the only matching file of its folder.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    landed = spark.read.parquet(path)
+    reader = spark.readStream.schema(landed.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, _, name = path.rstrip("/").rpartition("/")
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = landed.inputFiles()
+    if len(files) == 1 and unquote(files[0]).endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
 

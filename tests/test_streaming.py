@@ -13,6 +13,7 @@ from factorscreen.operators.portfolio import holding_spells
 from factorscreen.plans import ingest, portfolio
 from factorscreen.plans.inputs import market
 from factorscreen.sources.store import TableStore
+from factorscreen.streaming.common import file_stream, run_available
 from factorscreen.streaming.holdings import holding_check_stream
 from factorscreen.streaming.portfolio import portfolio_stream
 from factorscreen.streaming.quotes import quote_stream_ingest
@@ -44,6 +45,20 @@ def land(files, folder):
         os.rename(f, os.path.join(folder, os.path.basename(f)[: -len(".tmp")]))
 
 
+@pytest.mark.parametrize("parts", [0, 1, 3])
+def test_stream_of_a_table_in_one_file_or_many(spark, tmp_path, parts):
+    """A folder of part files can be named like a single Parquet file."""
+    table, seen = tmp_path / "feed.parquet", []
+    if parts:
+        spark.range(6).repartition(parts).write.parquet(str(table))
+    else:
+        pq.write_table(pa.table({"id": list(range(6))}), table)
+        pq.write_table(pa.table({"id": [7]}), tmp_path / "other.parquet")
+    stream = file_stream(spark, str(table))
+    run_available(stream, lambda batch, _: seen.extend(r["id"] for r in batch.collect()), str(tmp_path / "log"))
+    assert sorted(seen) == list(range(6))
+
+
 def test_quote_stream_equals_batch_and_survives_restart(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     files = split_by_fetch_month(os.path.join(data_dir, "quote_snapshots.parquet"), START)
