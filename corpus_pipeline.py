@@ -47,8 +47,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Digests of the token ids of every document in the mix."""
-    return byte_bpe.encode_documents(docs)
+    """Token ids of every document in the mix, with digests of them and of their decoding.
+
+    All columns but the text are carried along; one that is named like a new
+    column gets underscores behind its name.
+    """
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+    plain = docs.toDF(*names.values())
+    encoded = byte_bpe.token_ids(plain, [c for name, c in names.items() if name != "text"], names["text"])
+    new = [name for name in encoded.columns if name not in plain.columns]
+    taken, kept = {name.lower() for name in new}, []
+    for name, column in names.items():
+        if name != "text":
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            kept.append(encoded[column].alias(name))
+    return encoded.select(*kept, *new)
 
 
 STAGES = [

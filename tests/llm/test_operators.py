@@ -406,4 +406,9 @@ def test_pipeline_with_odd_rows_and_clashing_columns(spark, tmp_path):
     found = corpus_pipeline.run(spark, f"{tmp_path}/some")
     ids = {r["doc_id"] for r in found.collect()}
     assert len(ids) > 20 and ids <= set(range(40))
+    # The tokens themselves come out, beside what the table says about each document.
+    row = found.where("doc_id is not null").first()
+    bpe = byte_bpe.load(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    assert b"".join(bpe.bytes[i] for i in row["ids"]).decode() == prose[row["doc_id"]]
+    assert row["n_tokens"] == len(row["ids"]) and (row["lang"], row["epoch"], row["n_tokens_"]) == ("en", 77, 1.5)
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
