@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from factorscreen.operators.factors import three_year_factors, ttm_dividend_yield
+from factorscreen.operators.factors import dividend_states, three_year_factors, ttm_dividend_sums, ttm_dividend_yield
 from factorscreen.operators.fundamentals import annual_history
 from tests.builders import D, annual_series, dates
 
@@ -86,3 +86,16 @@ def test_ttm_yield_many_dates_match_single_dates(spark):
         assert many[d] == one
     assert many[D(2023, 12, 29)] == pytest.approx((5.0 + 7.0 + 1.0) / 10 / 10 * 100)
     assert many[D(2024, 1, 3)] == pytest.approx(7.0 / 10 / 10 * 100)
+
+
+def test_dividend_states_hold_the_sums_of_every_date(spark):
+    events = spark.createDataFrame(
+        [("1", D(2023, 3, 1), 2.0), ("1", D(2023, 3, 1), 1.0), ("1", D(2023, 9, 1), 4.0), ("2", D(2023, 3, 5), None), ("1", D(2024, 3, 1), 8.0)],
+        "code string, effective_date date, cash_per_10 double",
+    )
+    days = spark.sql("select explode(sequence(date'2023-02-20', date'2025-03-10')) as as_of")
+    states = dividend_states(events).where("ttm_cash_per_10 is not null")
+    found = states.join(days, (F.col("as_of") >= F.col("t")) & (F.col("as_of") < F.col("until")))
+    expected = ttm_dividend_sums(events, days).where("ttm_cash_per_10 is not null")
+    rows = lambda df: sorted(map(tuple, df.select("as_of", "code", "ttm_cash_per_10").collect()))
+    assert len(rows(found)) > 700 and rows(found) == rows(expected)

@@ -3,6 +3,7 @@ are not read) and what whole runs record."""
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,14 @@ def test_screen_plan_is_jvm_only_and_pushed_down(spark, data_root):
     assert "ReadSchema: struct<code:string,period_end:date,debt_ratio:double,announced:string>" in text
 
 
+def test_rows_of_the_factor_table_stay_with_their_stock(spark, data_root):
+    """Quotes are shuffled once, by stock; financials and dividends come to them."""
+    m = market(spark, os.path.join(data_root, "sf0.001"), config=DAILY_RUN)
+    text = plan_text(m.factors(DAILY_RUN))
+    assert "hashpartitioning(code" in text
+    assert not re.search(r"hashpartitioning\(as_of#\d+, code#", text)
+
+
 def test_holding_check_records_its_run(spark, store, data_root):
     checked = holding_check_run(spark, os.path.join(data_root, "sf0.001"), store=store)
     (run,) = store.read("holding_manifest", "as_of date", fmt="json").collect()
