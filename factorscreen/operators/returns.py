@@ -19,6 +19,7 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str, width: float = C
 
     Values are counted in classes first; only the rows of the class or two in
     the middle of a group are then put in order, so no task holds a whole group.
+    Groups must be few enough for two rows of each to be sent to every task.
     """
     classed = rows.select(*keys, value, F.floor(F.col(value) / width).alias("class"))
     in_group = Window.partitionBy(*keys)
@@ -32,23 +33,25 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str, width: float = C
     low, high = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
     middle = counts.where((F.col("last") >= low) & (F.col("first") <= high))
     place = F.col("first") + F.row_number().over(Window.partitionBy(*keys, "class").orderBy(value)) - 1
-    ordered = classed.join(middle, [*keys, "class"]).withColumn("place", place)
+    ordered = classed.join(F.broadcast(middle), [*keys, "class"]).withColumn("place", place)
     return ordered.where(F.col("place").isin(low, high)).groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def market_returns(prices: DataFrame, days: DataFrame, periods: DataFrame) -> DataFrame:
-    """``first_idx, horizon, code, return_pct`` of every stock priced above 0 at both ends.
+def market_returns(prices: DataFrame, days: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """``code, first_idx, later``: what every stock returned from each run date on.
 
-    ``periods`` has distinct ``first_idx, horizon``; each is computed once.
+    ``later`` has a ``horizon, return_pct`` for each horizon after which the
+    stock is priced above 0 again.  Later prices are looked up within a stock.
     """
-    priced = prices.where("price > 0").join(days, "as_of").select("code", "idx", "price")
-    starts = priced.withColumnRenamed("idx", "first_idx").join(periods, "first_idx")
-    ends = priced.select("code", F.col("idx").alias("end_idx"), F.col("price").alias("end_price"))
-    return (
-        starts.withColumn("end_idx", F.col("first_idx") + F.col("horizon"))
-        .join(ends, ["code", "end_idx"])
-        .select("first_idx", "horizon", "code", ((F.col("end_price") / F.col("price") - 1) * 100).alias("return_pct"))
-    )
+    priced = prices.where("price > 0").join(days, "as_of").select("code", F.col("idx").alias("first_idx"), "price")
+    by_stock = Window.partitionBy("code").orderBy("first_idx")
+    ends = {f"after_{h}": F.max("price").over(by_stock.rangeBetween(h, h)) for h in horizons}
+    returns = [
+        F.struct(F.lit(h).alias("horizon"), ((F.col(end) / F.col("price") - 1) * 100).alias("return_pct"))
+        for h, end in zip(horizons, ends)
+    ]
+    later = F.filter(F.array(*returns), lambda x: x["return_pct"].isNotNull())
+    return priced.withColumns(ends).select("code", "first_idx", later.alias("later"))
 
 
 def forward_returns(spells: DataFrame, dates: DataFrame, prices: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
@@ -59,17 +62,15 @@ def forward_returns(spells: DataFrame, dates: DataFrame, prices: DataFrame, hori
     kept in the session's checkpoint folder while their medians are looked up.
     """
     days = bounded_broadcast(indexed_dates(dates))
-    entries = (
-        spells.join(days, spells["entry_date"] == days["as_of"])
-        .select("strategy", "code", F.col("idx").alias("first_idx"))
-        .withColumn("horizon", F.explode(F.array(*map(F.lit, horizons))))
-    )
-    # At most one period for each run date and horizon.
-    periods = bounded_broadcast(entries.select("first_idx", "horizon").distinct())
-    returns = market_returns(prices, days, periods)
-    market = exact_medians(returns, ["first_idx", "horizon"], "return_pct")
+    entries = spells.join(days, spells["entry_date"] == days["as_of"]).select("strategy", "code", F.col("idx").alias("first_idx"))
+    # At most one for each run date.
+    starts = bounded_broadcast(entries.select("first_idx").distinct())
+    returns = market_returns(prices, days, horizons)
+    over_market = returns.join(starts, "first_idx").select("first_idx", F.inline("later"))
+    market = exact_medians(over_market, ["first_idx", "horizon"], "return_pct")
     own = (
-        entries.join(returns, ["first_idx", "horizon", "code"])
+        entries.join(returns, ["code", "first_idx"])
+        .select("strategy", "first_idx", F.inline("later"))
         .join(market, ["first_idx", "horizon"])
         .withColumn("excess_pct", F.col("return_pct") - F.col("median"))
         .checkpoint()

@@ -8,6 +8,8 @@ import re
 from pyspark.sql import functions as F
 
 from factorscreen.config import DAILY_RUN
+from factorscreen.operators.portfolio import indexed_dates
+from factorscreen.operators.returns import market_returns
 from factorscreen.operators.screens import screen_results
 from factorscreen.plans.daily import screen_history_backfill
 from factorscreen.plans.holdings import holding_check_run
@@ -43,6 +45,12 @@ def test_rows_of_the_factor_table_stay_with_their_stock(spark, data_root):
     assert not re.search(r"hashpartitioning\(as_of#\d+, code#", text)
 
 
+def test_later_prices_are_found_within_a_stock(spark, data_root):
+    m = market(spark, os.path.join(data_root, "sf0.001"), config=DAILY_RUN)
+    later = market_returns(m.quotes, F.broadcast(indexed_dates(m.dates())))
+    assert plan_text(later).count("hashpartitioning(code") == 1
+
+
 def test_holding_check_records_its_run(spark, store, data_root):
     checked = holding_check_run(spark, os.path.join(data_root, "sf0.001"), store=store)
     (run,) = store.read("holding_manifest", "as_of date", fmt="json").collect()
