@@ -1,17 +1,15 @@
 """How far the sources of a language differ in the terms that they use.
 
-Only terms in many documents count.  They are found by their beginnings: the
+Only terms in many documents count.  They are found by their beginnings: a
 first pass counts, for every short prefix, the documents with a term that starts
-with it.  A term can't be frequent if its prefix isn't, so each further pass
-looks at longer prefixes of the terms under frequent ones only, until what is
-left are whole terms.  A last pass counts the uses of these by source.
+with it.  A term can't be frequent if its prefix isn't, so the last pass counts
+documents and uses of the terms under frequent prefixes only.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +24,7 @@ from factorscreen.llm.word_lists import kept_bytes, word_lists
 
 #: Documents of a language that a kept term comes in.
 MIN_DOCS = 30
-#: Bytes of the prefixes in the first passes; the one after them takes whole terms.
+#: Bytes of the prefixes in the passes before the last one, which takes whole terms.
 PREFIXES = (6,)
 #: Added to every count, so that no kept term has a share of 0.
 SMOOTHING = 5
@@ -49,59 +47,85 @@ LETTERS = kept_bytes(str.isalpha)
 
 
 class Prefixes(dict):
-    """Maps a word to its first ``end`` bytes (None: the whole word), or to None
-    if it has fewer than ``start`` bytes or the first ``start`` ones aren't frequent."""
+    """Maps a word to its first ``end`` bytes, or to None if its first ``start`` ones aren't frequent."""
 
-    def __init__(self, start: int | None, end: int | None, frequent: Callable[[bytes], bool]):
+    def __init__(self, start: int | None, end: int, frequent: Callable[[bytes], bool]):
         self.start, self.end, self.frequent = start, end, frequent
 
     def __missing__(self, word: bytes) -> bytes | None:
-        counts = len(word) >= (self.start or 0) and self.frequent(word[: self.start])
-        found = self[word] = word[: self.end] if counts else None
+        found = self[word] = word[: self.end] if self.frequent(word[: self.start]) else None
         return found
 
 
-def count_prefixes(docs: DataFrame, start: int | None, end: int | None, bitmap: bytes | None, by_source: bool = False) -> DataFrame:
-    """``lang, source, prefix, n``: how many documents have a term with the prefix.
+def marked(bitmap: bytes | None, lang: str) -> Callable[[bytes], bool]:
+    """Whether ``bitmap`` marks a prefix of a language as frequent; None marks all."""
+    seed = crc32(lang.encode() + b"\0")
+    return lambda prefix: bitmap is None or bool(bitmap[(bit := crc32(prefix, seed) % BITS) >> 3] >> (bit & 7) & 1)
+
+
+def count_prefixes(docs: DataFrame, start: int | None, end: int, bitmap: bytes | None) -> DataFrame:
+    """``lang, prefix, n``: how many documents have a term with the prefix, in parts to be summed.
 
-    ``by_source`` counts the terms instead, for each source; otherwise it is null.
     The arguments are those of :class:`Prefixes`, ``bitmap`` marks the frequent ones.
     """
 
-    def marked(lang: bytes) -> Callable[[bytes], bool]:
-        seed = crc32(lang + b"\0")
-        return lambda prefix: bitmap is None or bool(bitmap[(bit := crc32(prefix, seed) % BITS) >> 3] >> (bit & 7) & 1)
-
-    def rows(counts: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), found in counts.items():
+    def rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
             found.pop(None, None)
-            n = len(found)
-            columns = [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "prefix", "n"])
+            columns = [pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, size = {}, defaultdict(Counter), 0
         for batch in batches:
-            for part, texts in blocks(batch, 2):
-                for lang, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts):
+            for part, texts in blocks(batch, 1):
+                for lang, text in zip(part.column(0).to_pylist(), texts):
                     if lang not in known:
-                        known[lang] = Prefixes(start, end, marked(lang.encode()))
-                    prefix_of = known[lang].__getitem__
-                    if by_source:
-                        for words in word_lists(text, LETTERS):
-                            counts[lang, source].update(map(prefix_of, words))
-                    else:
-                        held = set()
-                        for words in word_lists(text, LETTERS):
-                            held.update(map(prefix_of, set(words)))
-                        counts[lang, None].update(held)
+                        known[lang] = Prefixes(start, end, marked(bitmap, lang))
+                    held = set()
+                    for words in word_lists(text, LETTERS):
+                        held.update(map(known[lang].__getitem__, set(words)))
+                    counts[lang].update(held)
                     size += len(text)
                 if size > TEXT_BYTES or sum(map(len, known.values())) + sum(map(len, counts.values())) > MAX_KEPT:
                     yield from rows(counts)
                     known, counts, size = {}, defaultdict(Counter), 0
         yield from rows(counts)
 
-    return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, prefix binary, n long")
+    return docs.select("lang", "text").mapInArrow(run, "lang string, prefix binary, n long")
+
+
+def count_terms(docs: DataFrame, start: int | None, bitmap: bytes | None) -> DataFrame:
+    """``lang, source, term, n, uses``: documents with a term and its uses, in parts to be summed,
+    for the terms whose first ``start`` bytes ``bitmap`` marks."""
+
+    def rows(counts: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (held, uses) in counts.items():
+            frequent = marked(bitmap, lang)
+            terms = [term for term in uses if frequent(term[:start])]
+            numbers = [pa.array(map(count.__getitem__, terms), pa.int64()) for count in (held, uses)]
+            columns = [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()), pa.array(terms, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns + numbers, ["lang", "source", "term", "n", "uses"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = defaultdict(lambda: (Counter(), Counter())), 0
+        for batch in batches:
+            for part, texts in blocks(batch, 2):
+                for lang, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts):
+                    held, uses = counts[lang, source]
+                    found = set()
+                    for words in word_lists(text, LETTERS):
+                        found.update(words)
+                        uses.update(words)
+                    held.update(found)
+                    size += len(text)
+                if size > TEXT_BYTES or sum(len(uses) for _, uses in counts.values()) > MAX_KEPT:
+                    yield from rows(counts)
+                    counts.clear()
+                    size = 0
+        yield from rows(counts)
+
+    return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term binary, n long, uses long")
 
 
 def marks(prefixes: DataFrame) -> bytes:
@@ -120,19 +144,16 @@ def frequent_terms(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
 
     ``docs`` has the columns ``lang, source, text`` without nulls.
     """
-    whole, start, bitmap = [], 0, None
-    for end in (*PREFIXES, None):
+    start = bitmap = None
+    for end in PREFIXES:
         held = count_prefixes(docs, start, end, bitmap).groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
-        frequent = stored(held.where(F.col("n") >= min_docs).drop("n"))
-        cut = F.length("prefix") == end if end else F.lit(False)
-        whole.append(frequent.where(~cut))
-        longer = frequent.where(cut)
-        if longer.isEmpty():
-            break
-        start, bitmap = end, marks(longer)
-    terms = reduce(DataFrame.unionByName, whole)
-    uses = count_prefixes(docs, None, None, marks(terms), by_source=True).groupBy("lang", "source", "prefix").agg(F.sum("n").alias("uses"))
-    return stored(uses.join(terms, ["lang", "prefix"]).select("lang", "source", F.col("prefix").cast("string").alias("term"), "uses"))
+        start, bitmap = end, marks(held.where(F.col("n") >= min_docs))
+    # All sources of a term come together, so they are summed and filtered after one shuffle.
+    counted = count_terms(docs, start, bitmap).repartition("lang", "term")
+    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    in_lang = F.sum("n").over(Window.partitionBy("lang", "term"))
+    kept = by_source.withColumn("n", in_lang).where(F.col("n") >= min_docs)
+    return stored(kept.select("lang", "source", F.col("term").cast("string").alias("term"), "uses"))
 
 
 def share(uses: Column | str, total: str, terms: str) -> Column:

@@ -119,3 +119,12 @@ def test_frequent_terms_count_documents(docs, rows):
     found = {(r["lang"], r["term"]) for r in source_terms.frequent_terms(table, 12).collect()}
     assert found == {key for key, ids in held.items() if len(ids) >= 12} and found
     assert source_terms.audit(docs.limit(0)).count() == 0
+
+
+def test_one_reading_counts_documents_and_uses_by_source(spark):
+    texts = [("en", "a", "The the cat"), ("en", "a", "the"), ("en", "b", "cat, the"), ("de", "a", "the")]
+    counted = source_terms.count_terms(spark.createDataFrame(texts, "lang string, source string, text string"), None, None)
+    totals = counted.groupBy("lang", "source", "term").sum("n", "uses").collect()
+    assert {(r[0], r[1], bytes(r[2])): (r[3], r[4]) for r in totals} == {
+        ("en", "a", b"the"): (2, 3), ("en", "a", b"cat"): (1, 1), ("en", "b", b"the"): (1, 1), ("en", "b", b"cat"): (1, 1), ("de", "a", b"the"): (1, 1)
+    }
