@@ -236,6 +236,17 @@ def test_a_passage_is_found_though_earlier_documents_hold_its_parts(spark):
     assert 80 <= found["start_word"] < 88 and 162 < found["end_word"] <= 170
 
 
+def test_an_edited_passage_is_found_though_earlier_documents_hold_all_its_parts(spark):
+    rng = random.Random(9)
+    passage = words(rng, 90).split()
+    edited = [f"edit{i}" if i in (30, 60) else word for i, word in enumerate(passage)]
+    parts = [" ".join(passage[i : i + 32]) for i in range(0, 75, 15)]
+    texts = [f"{words(rng, 80)} {x} {words(rng, 80)}" for x in [*parts, " ".join(passage), " ".join(edited), " ".join(edited)]]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} >= {(7, 6), (8, 7)}
+    assert {r["class_id"] for r in found} == {6}
+
+
 def test_every_place_of_a_passage_is_found(spark):
     rng = random.Random(8)
     passage = words(rng, 90)
