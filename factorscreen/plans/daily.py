@@ -200,7 +200,10 @@ def run_export(
     found = screens.screen_results(m.factors(config, dates), config)
     store.save(found, "export_results", scope_values=dates, partition_by=("strategy",))
     results = store.read("export_results", "as_of date").join(F.broadcast(dates.select("as_of")), "as_of", "left_semi")
-    spells = pf.holding_spells(results.select("as_of", "strategy", "code"), dates, m.quotes)
+    # Only picked stocks need prices.  Both tables of spells come from one computation.
+    prices = m.quotes.join(results.select("code").distinct(), "code", "left_semi")
+    store.save(pf.holding_spells(results.select("as_of", "strategy", "code"), dates, prices), "export_spells")
+    spells = store.read("export_spells")
     store.save(spells.where(F.col("exit_date").isNull()), "export_positions")
     store.save(spells.where(F.col("exit_date").isNotNull()), "export_ledger")
     store.save(run_manifest(dates, m.master, results, config), "export_manifest", scope_values=dates, fmt="json")

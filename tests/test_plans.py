@@ -11,7 +11,7 @@ from factorscreen.config import DAILY_RUN
 from factorscreen.operators.portfolio import indexed_dates
 from factorscreen.operators.returns import market_returns
 from factorscreen.operators.screens import screen_results
-from factorscreen.plans.daily import screen_history_backfill
+from factorscreen.plans.daily import run_export, screen_history_backfill
 from factorscreen.plans.holdings import holding_check_run
 from factorscreen.plans.inputs import market
 from factorscreen.sources.deliveries import SCREEN_TABLES
@@ -51,6 +51,14 @@ def test_later_prices_are_found_within_a_stock(spark, data_root):
     assert plan_text(later).count("hashpartitioning(code") == 1
 
 
+def test_export_prices_its_spells_once(spark, store, data_root, monkeypatch):
+    plans, save = {}, store.save
+    monkeypatch.setattr(store, "save", lambda df, table, **kw: (plans.update({table: plan_text(df)}), save(df, table, **kw))[1])
+    run_export(spark, os.path.join(data_root, "sf0.001"), store=store)
+    assert "quote_snapshots" in plans["export_results"]
+    assert "quote_snapshots" not in plans["export_positions"] + plans["export_ledger"]
+
+
 def test_holding_check_records_its_run(spark, store, data_root):
     checked = holding_check_run(spark, os.path.join(data_root, "sf0.001"), store=store)
     (run,) = store.read("holding_manifest", "as_of date", fmt="json").collect()
