@@ -53,26 +53,29 @@ def pick_mask(strategy: str, cfg: ScreenConfig, settings: list[Setting]) -> Colu
     """Bits of the settings under which a factor row is a pick of ``strategy``.
 
     A rule passes for all settings that leave its threshold alone at once; only
-    the others are compared one by one.
+    the others are compared one by one.  Rules without a threshold come first, as
+    a row that fails one of them is no pick under any setting.
     """
     own = [s for s in settings if s.strategy == strategy]
     conditions, none = CONDITIONS[strategy], F.lit(0).cast("bigint")
     changed = {s: conditions(cfg.with_(**{s.parameter: s.value})) for s in own}
-    masks = []
+    masks, fixed = [], F.lit(True)
     for place, (parameter, passes) in enumerate(conditions(cfg)):
+        if parameter is None:
+            fixed = fixed & passes
+            continue
         mask = F.when(passes, _bits([s for s in own if s.parameter != parameter])).otherwise(none)
         for s in own:
             if s.parameter == parameter:
                 mask = mask.bitwiseOR(F.when(changed[s][place][1], _bits([s])).otherwise(none))
         masks.append(mask)
-    return reduce(Column.bitwiseAND, masks)
+    return F.when(fixed, reduce(Column.bitwiseAND, masks)).otherwise(none)
 
 
 def setting_picks(factors: DataFrame, cfg: ScreenConfig, settings: list[Setting]) -> DataFrame:
     """``as_of, strategy, code, mask`` of the factor rows that any setting picks."""
     masks = [F.struct(F.lit(name).alias("strategy"), pick_mask(name, cfg, settings).alias("mask")) for name in CONDITIONS]
-    picked = F.filter(F.array(*masks), lambda x: x["mask"] != 0)
-    return factors.select("as_of", "code", F.inline(picked))
+    return factors.select("as_of", "code", F.inline(F.array(*masks))).where("mask <> 0")
 
 
 def setting_spells(picks: DataFrame, days: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from factorscreen.config import DAILY_RUN
 from factorscreen.operators.portfolio import indexed_dates
 from factorscreen.operators.returns import market_returns
 from factorscreen.operators.screens import screen_results
+from factorscreen.operators.sensitivity import setting_picks, threshold_settings
 from factorscreen.plans.daily import run_export, screen_history_backfill
 from factorscreen.plans.holdings import holding_check_run
 from factorscreen.plans.inputs import market
@@ -51,6 +52,13 @@ def test_later_prices_are_found_within_a_stock(spark, data_root):
     assert plan_text(later).count("hashpartitioning(code") == 1
 
 
+def test_settings_are_compared_only_where_the_other_rules_pass(spark, data_root):
+    m = market(spark, os.path.join(data_root, "sf0.001"), config=DAILY_RUN)
+    text = plan_text(setting_picks(m.factors(DAILY_RUN), DAILY_RUN, threshold_settings(DAILY_RUN)))
+    masks = re.findall(r"mask, CASE WHEN \(*(\w+)", text)
+    assert masks and not {"valuation", "market_cap_100m"} & set(masks)
+
+
 def test_export_prices_its_spells_once(spark, store, data_root, monkeypatch):
     plans, save = {}, store.save
     monkeypatch.setattr(store, "save", lambda df, table, **kw: (plans.update({table: plan_text(df)}), save(df, table, **kw))[1])
