@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from factorscreen.config import DAILY_RUN
+from factorscreen.operators.holdings import rule_failure_counts, rule_violations
 from factorscreen.operators.portfolio import indexed_dates
 from factorscreen.operators.returns import market_returns
 from factorscreen.operators.screens import screen_results
@@ -52,6 +53,14 @@ def test_later_prices_are_found_within_a_stock(spark, data_root):
     assert plan_text(later).count("hashpartitioning(code") == 1
 
 
+def test_counting_failed_rules_rounds_no_values(spark, data_root):
+    m = market(spark, os.path.join(data_root, "sf0.001"), config=DAILY_RUN)
+    violations = rule_violations(m.factors(DAILY_RUN), DAILY_RUN)
+    assert "round(" in plan_text(violations)
+    text = plan_text(rule_failure_counts(violations))
+    assert "round(" not in text and "filter(array(" not in text
+
+
 def test_settings_are_compared_only_where_the_other_rules_pass(spark, data_root):
     m = market(spark, os.path.join(data_root, "sf0.001"), config=DAILY_RUN)
     text = plan_text(setting_picks(m.factors(DAILY_RUN), DAILY_RUN, threshold_settings(DAILY_RUN)))
