pick_forward_returns: compute the market's returns once

Symptom: The job read and cleaned the quotes three times and worked out every stock's later returns three times: twice for the market's medians and once for the entries.
Evidence: On ten times sf0.1 the run was stopped at 0.79 GB of disk, after 15.2 million rows read and 723 MB shuffled; on sf0.1 it read 1.68 million rows and shuffled 71 MB.
Fix: Entries are marked in the market's returns, where the stocks' rows already are, and each row gets its day's median from one window. Strategy medians are looked up as before.
Effect: at 1 GB of input CPU 2834 -> 2766 s, shuffle 7.51 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.50 GB, longest task 27 -> 42 s, peak JVM execution memory of a task 941 -> 941 MB; at 6 GB of input CPU 14686 -> 11258 s, shuffle 58.27 -> 39.98 GB, spill 3.28 -> 2.01 GB, read 21.83 -> 14.98 GB, longest task 88 -> 47 s, peak JVM execution memory of a task 1544 -> 1343 MB; with hot keys, at 1 GB of input CPU 2470 -> 2174 s, shuffle 7.41 -> 5.98 GB, spill 1.09 -> 0.65 GB, read 3.63 -> 2.50 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 1075 -> 941 MB.

@@ -60,18 +60,26 @@ def forward_returns(spells: DataFrame, dates: DataFrame, prices: DataFrame, hori
 
     An entry counts when its stock is priced above 0 on both days.  Entries are
     kept in the session's checkpoint folder while their medians are looked up.
+    The market's returns are computed once: entries are marked in them, and read
+    from them with the median of their day.
     """
     days = bounded_broadcast(indexed_dates(dates))
     entries = spells.join(days, spells["entry_date"] == days["as_of"]).select("strategy", "code", F.col("idx").alias("first_idx"))
     # At most one for each run date.
     starts = bounded_broadcast(entries.select("first_idx").distinct())
-    returns = market_returns(prices, days, horizons)
-    over_market = returns.join(starts, "first_idx").select("first_idx", F.inline("later"))
-    market = exact_medians(over_market, ["first_idx", "horizon"], "return_pct")
+    # Partitioned like the returns, which are many more and then stay in place.
+    entered = entries.repartition("code").groupBy("code", "first_idx").agg(F.collect_list("strategy").alias("strategies"))
+    over_market = (
+        market_returns(prices, days, horizons)
+        .join(starts, "first_idx")
+        .join(entered, ["code", "first_idx"], "left")
+        .select("strategies", "first_idx", F.inline("later"))
+    )
+    # One task holds a group: the stocks of the market on one day.
+    same_days = Window.partitionBy("first_idx", "horizon")
     own = (
-        entries.join(returns, ["code", "first_idx"])
-        .select("strategy", "first_idx", F.inline("later"))
-        .join(market, ["first_idx", "horizon"])
+        over_market.withColumn("median", F.median("return_pct").over(same_days))
+        .select(F.explode("strategies").alias("strategy"), "horizon", "return_pct", "median")
         .withColumn("excess_pct", F.col("return_pct") - F.col("median"))
         .checkpoint()
     )

@@ -69,6 +69,28 @@ def test_entries_against_the_market(spark):
     assert tuple(found) == ("s", 2, 2, pytest.approx(45.0), pytest.approx(-5.0), 50.0)
 
 
+def test_market_returns_are_computed_once(spark):
+    """Both strategies pick a, one of them twice; b has a repeated quote and one stock has no code."""
+    checkpoint_dir(spark)
+    dates = spark.createDataFrame([(d,) for d in DAYS], "as_of date")
+    ends = [("a", 20.0), ("b", 15.0), ("c", 9.0), (None, 30.0)]
+    quoted = [(DAYS[1], c, 10.0) for c, _ in ends] + [(DAYS[3], c, p) for c, p in ends] + [(DAYS[1], "b", 10.0)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    prices = spark.createDataFrame(spark.sparkContext.parallelize(quoted).map(counted), "as_of date, code string, price double")
+    picked = [("s", "a"), ("s", "a"), ("s", "c"), ("s", None), ("t", "a"), (None, "a")]
+    spells = spark.createDataFrame([(s, c, DAYS[1]) for s, c in picked], "strategy string, code string, entry_date date")
+    found = returns.forward_returns(spells, dates, prices, (2, 5))
+    near = pytest.approx
+    assert rows(found) == [("s", 2, 3, near(100.0), near(50.0), near(200 / 3)), ("t", 2, 1, near(100.0), near(50.0), 100.0)]
+    assert read.value == len(quoted)
+    assert returns.forward_returns(spells.limit(0), dates, prices, (2, 5)).count() == 0
+
+
 def test_dividends_count_between_entry_and_end(spark):
     dates = spark.createDataFrame([(d,) for d in DAYS], "as_of date")
     prices = spark.createDataFrame([(DAYS[-1], "b", 12.0)], "as_of date, code string, price double")
