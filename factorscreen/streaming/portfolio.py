@@ -109,7 +109,9 @@ def portfolio_stream(
         """Apply the run dates from ``first`` to ``until`` on top of the positions before them."""
         last = newest(manifest_table, first)
         days = m.dates(last + dt.timedelta(days=1) if last else start, until).persist()
-        quotes = store.read(quotes_table, "as_of date").select(*QUOTE_COLUMNS)
+        # Earlier days are in the positions, so their quotes are not read again.
+        needed = F.col("as_of").between(F.lit(last or start), F.lit(until))
+        quotes = store.read(quotes_table, "as_of date").where(needed).select(*QUOTE_COLUMNS)
         factors = factor_table(m.master, quotes, m.income, m.balance, m.dividends, days, config)
         picks = screens.screen_picks(factors, config).select("as_of", "strategy", "code")
         held = None

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorscreen.config import DAILY_RUN
+from factorscreen.operators.factors import factor_table
 from factorscreen.operators.portfolio import holding_spells
 from factorscreen.plans import ingest, portfolio
 from factorscreen.plans.inputs import market
 from factorscreen.sources.store import TableStore
+from factorscreen.streaming import portfolio as streamed_portfolio
 from factorscreen.streaming.common import file_stream, run_available
 from factorscreen.streaming.holdings import holding_check_stream
 from factorscreen.streaming.portfolio import portfolio_stream
@@ -112,6 +114,22 @@ def test_late_quotes_correct_open_positions(spark, data_root, store):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_new_quotes_do_not_read_applied_days_again(spark, data_root, store, monkeypatch):
+    """Also not to apply the last day, which is complete when the input has ended."""
+    data_dir, end, read = os.path.join(data_root, "odd"), dt.date(2024, 7, 31), []
+
+    def screened(master, quotes, income, balance, dividends, days, config):
+        read.append((*days.agg(F.min("as_of"), F.max("as_of")).first(), *quotes.agg(F.min("as_of"), F.max("as_of")).first()))
+        return factor_table(master, quotes, income, balance, dividends, days, config)
+
+    monkeypatch.setattr(streamed_portfolio, "factor_table", screened)
+    streamed = portfolio_stream(spark, data_dir, START, end, store=store)
+    (first, before, *_), (last, until, oldest, newest) = read
+    assert (first, last, until) == (START, end, end) and before <= oldest <= newest <= until
+    batch = portfolio.position_history(spark, data_dir, START, end)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_holding_stream_checks_each_list_once(spark, data_root, store):
     data_dir = os.path.join(data_root, "sf0.001")
     got = holding_check_stream(spark, data_dir, store=store)
